@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.quality import count_by
 from pitwall.operators.star import maybe_broadcast
+from pitwall.plans.gold import DIM_CONSTRUCTORS_SQL, DIM_DRIVERS_SQL, FACT_SEASON_RESULTS_SQL
+from pitwall.plans.silver import SILVER_RACES_SQL, with_sql
 
 
 def season_winners(fact: DataFrame, drivers: DataFrame, season: int = 2021) -> DataFrame:
@@ -58,3 +60,34 @@ def race_by_key(silver_races: DataFrame, season: str, round_: str) -> DataFrame:
     r = parse_int_text(round_, "round")
     return (silver_races.filter((F.col("season") == F.lit(s)) & (F.col("round") == F.lit(r)))
             .select("season", "round", "race_name", "race_date", "circuit_id"))
+
+
+# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+
+def season_winners_sql(season: int = 2021) -> str:
+    return with_sql(f"""
+SELECT d.driver_name, f.session_type, f.season, f.is_win
+FROM f JOIN d ON f.driver_id = d.driver_id
+WHERE f.season = {int(season)} AND f.is_win""", f=f"SELECT * FROM ({FACT_SEASON_RESULTS_SQL})",
+                    d=DIM_DRIVERS_SQL)
+
+
+RESULTS_PER_SEASON_SQL = "SELECT season, count(*) AS results FROM race_results GROUP BY season"
+
+
+def sprint_entries_per_driver_sql(season: int = 2023) -> str:
+    return (f"SELECT driverId, count(*) AS entries FROM sprint_results "
+            f"WHERE season = {int(season)} GROUP BY driverId")
+
+
+def drivers_in_region_sql(region: str = "Europe") -> str:
+    return f"SELECT * FROM ({DIM_DRIVERS_SQL}) WHERE nationality_region = '{region}'"
+
+
+def constructors_in_region_sql(region: str = "Europe") -> str:
+    return f"SELECT * FROM ({DIM_CONSTRUCTORS_SQL}) WHERE nationality_region = '{region}'"
+
+
+def race_by_key_sql(season: int = 2021, round_: int = 10) -> str:
+    return (f"SELECT season, round, race_name, race_date, circuit_id FROM ({SILVER_RACES_SQL}) "
+            f"WHERE season = {int(season)} AND round = {int(round_)}")

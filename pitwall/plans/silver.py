@@ -130,3 +130,73 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     """Whole-row duplicates, audit columns included, as reported before and after
     de-duplication."""
     return duplicate_rows(df)
+
+
+# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+# Each constant states what a cleaning step returns, without lineage columns, and is
+# composed into the SQL of the reports built on it.
+
+def title_case_sql(expr: str) -> str:
+    """DuckDB text of the title case above: split on spaces, upper-case each word's
+    first character and lower-case the rest, join with spaces."""
+    return (f"array_to_string(list_transform(string_split({expr}, ' '), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), ' ')")
+
+
+def current_results_sql(table: str, keys: tuple[str, ...] = RESULT_GRAIN) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in RESULT_FIELDS)
+    return f"""
+SELECT constructorId AS constructor_id, date, driverId AS driver_id, grid, laps,
+       number AS car_number, points, position AS finish_position,
+       positionText AS finish_position_text, {title_case_sql('raceName')} AS race_name,
+       round, season, status, file_name
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)}
+                               ORDER BY landed_at DESC, file_name DESC, {order}) AS _rn
+  FROM {table}
+  WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL
+    AND driverId IS NOT NULL)
+WHERE _rn = 1"""
+
+
+CURRENT_RACE_RESULTS_SQL = current_results_sql("race_results")
+CURRENT_SPRINT_RESULTS_SQL = current_results_sql("sprint_results")
+LEGACY_KEY_RACE_RESULTS_SQL = current_results_sql("race_results", LEGACY_RESULT_GRAIN)
+
+SILVER_CIRCUITS_SQL = f"""
+SELECT circuitId AS circuit_id, {title_case_sql('circuitName')} AS circuit_name,
+       lat AS latitude, long AS longitude, {title_case_sql('locality')} AS locality, country
+FROM (SELECT *, row_number() OVER (PARTITION BY circuitId ORDER BY circuitName ASC NULLS LAST,
+        lat ASC NULLS LAST, long ASC NULLS LAST, locality ASC NULLS LAST,
+        country ASC NULLS LAST) AS _rn
+      FROM circuits WHERE circuitId IS NOT NULL)
+WHERE _rn = 1"""
+
+SILVER_RACES_SQL = f"""
+SELECT season, round, {title_case_sql('raceName')} AS race_name, date AS race_date,
+       circuitId AS circuit_id
+FROM (SELECT *, row_number() OVER (PARTITION BY season, round ORDER BY raceName ASC NULLS LAST,
+        date ASC NULLS LAST, circuitId ASC NULLS LAST) AS _rn FROM races)
+WHERE _rn = 1"""
+
+SILVER_CONSTRUCTORS_SQL = f"""
+SELECT constructorId AS constructor_id, name AS constructor_name,
+       {title_case_sql('nationality')} AS nationality
+FROM (SELECT *, row_number() OVER (PARTITION BY constructorId ORDER BY name ASC NULLS LAST,
+        nationality ASC NULLS LAST) AS _rn FROM constructors)
+WHERE _rn = 1"""
+
+SILVER_DRIVERS_SQL = f"""
+SELECT driverId AS driver_id, dateOfBirth AS date_of_birth,
+       {title_case_sql('nationality')} AS nationality,
+       {title_case_sql("concat_ws(' ', name.givenName, name.familyName)")} AS driver_name
+FROM (SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY dateOfBirth ASC NULLS LAST,
+        nationality ASC NULLS LAST, name.givenName ASC NULLS LAST,
+        name.familyName ASC NULLS LAST) AS _rn FROM drivers)
+WHERE _rn = 1"""
+
+
+def with_sql(body: str, **ctes: str) -> str:
+    """Prefix `body` with named common table expressions."""
+    parts = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return f"WITH {parts}\n{body}"
