@@ -7,7 +7,21 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import digits_only, points_or_zero
 from pitwall.operators.star import maybe_broadcast
-from pitwall.plans.gold import FACT_COLUMNS
+from pitwall.plans.gold import (
+    DIM_CONSTRUCTORS_SQL,
+    DIM_DRIVERS_SQL,
+    DIM_RACES_SQL,
+    FACT_COLUMNS,
+    FACT_SEASON_RESULTS_SQL,
+)
+from pitwall.plans.silver import (
+    CURRENT_RACE_RESULTS_SQL,
+    CURRENT_SPRINT_RESULTS_SQL,
+    SILVER_CONSTRUCTORS_SQL,
+    SILVER_DRIVERS_SQL,
+    SILVER_RACES_SQL,
+    with_sql,
+)
 
 
 def _classified(results: DataFrame) -> DataFrame:
@@ -259,3 +273,138 @@ def results_star_view(fact: DataFrame, races: DataFrame, drivers: DataFrame,
            .join(maybe_broadcast(c), "constructor_id", "left"))
     return out.select(*FACT_COLUMNS, "race_name", "race_date", "circuit_name", "country",
                       "driver_name", "driver_region", "constructor_name", "constructor_region")
+
+
+# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+
+_DIGITS = "coalesce(regexp_matches(finish_position_text, '^[0-9]+$'), false)"
+_PTS = "coalesce(CASE WHEN isnan(CAST(points AS DOUBLE)) THEN 0.0 ELSE CAST(points AS DOUBLE) END, 0.0)"
+_CUR = {"cur_r": CURRENT_RACE_RESULTS_SQL}
+_BOTH = {"cur_r": CURRENT_RACE_RESULTS_SQL, "cur_s": CURRENT_SPRINT_RESULTS_SQL}
+
+REFERENCE_SQL = {
+    "circuit_finish_rate": with_sql(f"""
+SELECT r.circuit_id, count(*) AS starts, count(*) FILTER (WHERE {_DIGITS}) AS finishers,
+       count(*) FILTER (WHERE {_DIGITS}) / count(*) AS finish_rate, avg(c.laps) AS avg_laps
+FROM cur_r c JOIN races_s r ON c.season = r.season AND c.round = r.round
+WHERE r.circuit_id IS NOT NULL GROUP BY r.circuit_id""", **_CUR, races_s=SILVER_RACES_SQL),
+    "sprint_vs_race": with_sql(f"""
+SELECT s.season, s.round, s.driver_id, s.pos AS sprint_position, r.pos AS race_position,
+       s.pts AS sprint_points, r.pts AS race_points, r.pos - s.pos AS position_change
+FROM (SELECT season, round, driver_id, min(CASE WHEN {_DIGITS} THEN finish_position END) AS pos,
+             sum({_PTS}) AS pts FROM cur_s GROUP BY ALL) s
+JOIN (SELECT season, round, driver_id, min(CASE WHEN {_DIGITS} THEN finish_position END) AS pos,
+             sum({_PTS}) AS pts FROM cur_r GROUP BY ALL) r
+  ON s.season = r.season AND s.round = r.round AND s.driver_id = r.driver_id""", **_BOTH),
+    "grid_position_impact": with_sql(f"""
+SELECT grid, count(*) AS starts, count(*) FILTER (WHERE finish_position_text = '1') AS wins,
+       count(*) FILTER (WHERE finish_position_text IN ('1', '2', '3')) AS podiums,
+       count(*) FILTER (WHERE finish_position_text = '1') / count(*) AS win_rate,
+       avg(CASE WHEN {_DIGITS} AND finish_position IS NOT NULL
+                THEN grid - finish_position END) AS avg_places_gained
+FROM cur_r WHERE grid >= 1 GROUP BY grid""", **_CUR),
+    "driver_career_summary": with_sql(f"""
+SELECT r.driver_id, r.first_season, r.last_season, r.starts, r.wins, r.podiums,
+       r.pts + coalesce(s.pts, 0.0) AS points, r.constructors
+FROM (SELECT driver_id, min(season) AS first_season, max(season) AS last_season,
+             count(*) AS starts, count(*) FILTER (WHERE finish_position_text = '1') AS wins,
+             count(*) FILTER (WHERE finish_position_text IN ('1', '2', '3')) AS podiums,
+             sum({_PTS}) AS pts, count(DISTINCT constructor_id) AS constructors
+      FROM cur_r GROUP BY driver_id) r
+LEFT JOIN (SELECT driver_id, sum({_PTS}) AS pts FROM cur_s GROUP BY driver_id) s
+  ON r.driver_id = s.driver_id""", **_BOTH),
+    "teammate_head_to_head": with_sql(f"""
+SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
+       count(*) AS races, count(*) FILTER (WHERE a.finish_position < b.finish_position) AS a_ahead,
+       count(*) FILTER (WHERE b.finish_position < a.finish_position) AS b_ahead
+FROM cl a JOIN cl b ON a.season = b.season AND a.round = b.round
+  AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
+GROUP BY ALL""", **_CUR,
+        cl=f"SELECT * FROM cur_r WHERE {_DIGITS} AND finish_position IS NOT NULL"),
+    "race_podiums": with_sql("""
+SELECT c.season, c.round, CAST(c.finish_position_text AS INTEGER) AS position, c.driver_id,
+       d.driver_name, c.constructor_id, k.constructor_name
+FROM cur_r c LEFT JOIN d ON c.driver_id = d.driver_id
+LEFT JOIN k ON c.constructor_id = k.constructor_id
+WHERE c.finish_position_text IN ('1', '2', '3')""", **_CUR, d=SILVER_DRIVERS_SQL,
+        k=SILVER_CONSTRUCTORS_SQL),
+    "retirement_causes": with_sql("""
+SELECT CAST(t.decade AS INTEGER) AS decade, t.cause, t.retirements, t.retirements / a.n AS share
+FROM (SELECT season - season % 10 AS decade,
+             lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS cause,
+             count(*) AS retirements
+      FROM cur_r WHERE finish_position_text = 'R' GROUP BY ALL) t
+JOIN (SELECT season - season % 10 AS decade, count(*) AS n FROM cur_r GROUP BY ALL) a
+  ON t.decade = a.decade""", **_CUR),
+    "driver_age_at_first_win": with_sql("""
+SELECT w.driver_id, d.date_of_birth, w.first_win_date,
+       CAST(date_part('year', w.first_win_date) - date_part('year', d.date_of_birth)
+            - CASE WHEN strftime(w.first_win_date, '%m%d') < strftime(d.date_of_birth, '%m%d')
+                   THEN 1 ELSE 0 END AS INTEGER) AS age_years
+FROM (SELECT driver_id, min(date) AS first_win_date FROM cur_r
+      WHERE finish_position_text = '1' AND date IS NOT NULL GROUP BY driver_id) w
+JOIN d ON w.driver_id = d.driver_id WHERE d.date_of_birth IS NOT NULL""", **_CUR,
+        d=SILVER_DRIVERS_SQL),
+    "win_streaks": with_sql("""
+SELECT driver_id, season, min(round) AS first_round, max(round) AS last_round,
+       CAST(count(*) AS INTEGER) AS wins
+FROM (SELECT *, row_number() OVER (PARTITION BY driver_id, season ORDER BY round)
+              - row_number() OVER (PARTITION BY driver_id, season, won ORDER BY round) AS isl
+      FROM (SELECT driver_id, season, round,
+                   max(CASE WHEN finish_position_text = '1' THEN 1 ELSE 0 END) AS won
+            FROM cur_r GROUP BY ALL))
+WHERE won = 1 GROUP BY driver_id, season, isl HAVING count(*) >= 2""", **_CUR),
+    "driver_constructor_stints": with_sql("""
+SELECT driver_id, constructor_id, min(season) AS first_season, max(season) AS last_season,
+       CAST(sum(n) AS BIGINT) AS races
+FROM (SELECT *, season - row_number() OVER (PARTITION BY driver_id, constructor_id
+                                            ORDER BY season) AS isl
+      FROM (SELECT driver_id, constructor_id, season, count(*) AS n FROM cur_r GROUP BY ALL))
+GROUP BY driver_id, constructor_id, isl""", **_CUR),
+    "finish_position_matrix": with_sql(f"""
+SELECT driver_id, {', '.join(f"count(*) FILTER (WHERE place = {i}) AS p{i}" for i in range(1, 11))},
+       count(*) FILTER (WHERE cls AND (place > 10 OR place = 0)) AS beyond_ten,
+       count(*) FILTER (WHERE NOT cls) AS unclassified, count(*) AS total
+FROM (SELECT driver_id, {_DIGITS} AS cls,
+             CASE WHEN {_DIGITS} THEN CAST(finish_position_text AS DOUBLE) END AS place
+      FROM cur_r) GROUP BY driver_id""", **_CUR),
+    "positions_gained_leaders": with_sql(f"""
+SELECT season, CAST(rk AS INTEGER) AS rank, driver_id, total_gained, races FROM (
+  SELECT *, rank() OVER (PARTITION BY season ORDER BY total_gained DESC) AS rk FROM (
+    SELECT season, driver_id, CAST(sum(grid - finish_position) AS BIGINT) AS total_gained,
+           count(*) AS races
+    FROM cur_r WHERE grid >= 1 AND finish_position IS NOT NULL AND {_DIGITS} GROUP BY ALL))
+WHERE rk <= 5""", **_CUR),
+    "grid_finish_correlation": with_sql(f"""
+SELECT season, count(*) AS pairs,
+       CASE WHEN count(*) >= 2 AND NOT isnan(corr(grid, finish_position))
+            THEN corr(grid, finish_position) END AS correlation
+FROM cur_r WHERE grid >= 1 AND finish_position IS NOT NULL AND {_DIGITS} GROUP BY season""",
+        **_CUR),
+    "constructor_reliability": with_sql("""
+SELECT season, constructor_id, count(*) AS starts,
+       count(*) FILTER (WHERE finish_position_text = 'R') AS retirements,
+       count(*) FILTER (WHERE finish_position_text = 'W') AS withdrawals,
+       count(*) FILTER (WHERE finish_position_text = 'D') AS disqualifications,
+       count(*) FILTER (WHERE finish_position_text = 'R') / count(*) AS retirement_rate
+FROM cur_r GROUP BY ALL""", **_CUR),
+    "rolling_driver_form": with_sql(f"""
+SELECT season, round, constructor_id, driver_id, date, {_PTS} AS points,
+       avg({_PTS}) OVER w AS form, CAST(count(*) OVER w AS INTEGER) AS races_in_window
+FROM cur_r WHERE date IS NOT NULL
+WINDOW w AS (PARTITION BY driver_id ORDER BY date, season, round, constructor_id
+             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""", **_CUR),
+    "races_per_country": f"""
+SELECT country, count(*) AS races, count(DISTINCT circuit_name) AS circuits,
+       min(season) AS first_season, max(season) AS last_season
+FROM ({DIM_RACES_SQL}) GROUP BY country""",
+    "results_star_view": with_sql("""
+SELECT f.*, r.race_name, r.race_date, r.circuit_name, r.country, d.driver_name,
+       d.nationality_region AS driver_region, c.constructor_name,
+       c.nationality_region AS constructor_region
+FROM f LEFT JOIN r ON f.season = r.season AND f.round = r.round
+LEFT JOIN d ON f.driver_id = d.driver_id
+LEFT JOIN c ON f.constructor_id = c.constructor_id""",
+        f=f"SELECT * FROM ({FACT_SEASON_RESULTS_SQL})", r=f"SELECT * FROM ({DIM_RACES_SQL})",
+        d=f"SELECT * FROM ({DIM_DRIVERS_SQL})", c=f"SELECT * FROM ({DIM_CONSTRUCTORS_SQL})"),
+}

@@ -13,6 +13,7 @@ from pitwall.functions.racing import RACES, SPRINTS
 from pitwall.operators.cleaning import any_null, drop_null_keys
 from pitwall.operators.quality import column_profile, duplicate_summary, null_key_summary
 from pitwall.operators.star import maybe_broadcast, union_by_name
+from pitwall.plans.silver import SILVER_CONSTRUCTORS_SQL, SILVER_DRIVERS_SQL, with_sql
 from pitwall.sources.schemas import RESULT_FIELDS, RESULT_KEY
 
 # Key columns of each landing table, as the cleaning jobs use them.
@@ -213,3 +214,124 @@ def redelivered_files(results: DataFrame, sprints: DataFrame) -> DataFrame:
             F.col("n_keys").alias("keys"),
             F.coalesce("changed_keys", F.lit(0)).cast("bigint").alias("changed_keys"))
     return side(results, RACES).unionByName(side(sprints, SPRINTS))
+
+
+# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+
+def _null_key_sql(table: str, keys: list[str]) -> str:
+    cond = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{table}' AS source, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {cond}) AS null_key_rows FROM {table}")
+
+
+def _dup_sql_all(table: str) -> str:
+    return (f"SELECT '{table}' AS source, count(*) AS duplicate_groups, "
+            f"CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_copies "
+            f"FROM (SELECT t, count(*) AS n FROM (SELECT {table} AS t FROM {table}) "
+            f"GROUP BY t HAVING count(*) > 1)")
+
+
+def _missing_sql(check: str, table: str, cols: list[str], ref: str) -> str:
+    on = " AND ".join(f"a.{c} = b.{c}" for c in cols)
+    notnull_a = " AND ".join(f"a.{c} IS NOT NULL" for c in cols)
+    notnull_b = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    key = f"({', '.join('a.' + c for c in cols)})" if len(cols) > 1 else f"a.{cols[0]}"
+    return (f"SELECT '{check}' AS check_name, count(*) AS checked_rows, "
+            f"count(*) FILTER (WHERE b._found IS NULL) AS missing_rows, "
+            f"count(DISTINCT CASE WHEN b._found IS NULL THEN {key} END) AS missing_keys "
+            f"FROM {table} a LEFT JOIN (SELECT DISTINCT {', '.join(cols)}, true AS _found "
+            f"FROM {ref} WHERE {notnull_b}) b ON {on} WHERE {notnull_a}")
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"SELECT '{table}' AS source, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls, "
+                     f"count(DISTINCT \"{c}\") AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_RESULT_COLUMNS = RESULT_FIELDS + ["file_name", "landed_at"]
+_SPRINT_COLUMNS = ["date", "raceName", "round", "season", "url", "constructorId", "driverId",
+                   "grid", "laps", "number", "points", "position", "positionText", "status",
+                   "file_name", "landed_at"]
+_KEY_STRUCT = "{'s': season, 'r': round, 'c': constructorId, 'd': driverId}"
+_TUPLE = "{" + ", ".join(f"'{c}': {c}" for c in RESULT_FIELDS) + "}"
+
+REFERENCE_SQL = {
+    "null_key_report": "\nUNION ALL\n".join(
+        _null_key_sql(t, k) for t, k in LANDING_KEYS.items()),
+    "duplicate_rows_report": "\nUNION ALL\n".join(_dup_sql_all(t) for t in LANDING_KEYS),
+    "distinct_nationalities": with_sql("""
+SELECT n.nationality, CAST(sum(n.d) AS BIGINT) AS drivers, CAST(sum(n.c) AS BIGINT) AS constructors,
+       any_value(l.continent) AS continent
+FROM (SELECT nationality, 1 AS d, 0 AS c FROM sd UNION ALL
+      SELECT nationality, 0, 1 FROM sc) n
+LEFT JOIN nationality_region l ON n.nationality = l.nationality
+GROUP BY n.nationality""", sd=SILVER_DRIVERS_SQL, sc=SILVER_CONSTRUCTORS_SQL),
+    "referential_integrity_report": "\nUNION ALL\n".join([
+        _missing_sql("results_driver", "race_results", ["driverId"], "drivers"),
+        _missing_sql("results_constructor", "race_results", ["constructorId"], "constructors"),
+        _missing_sql("results_race", "race_results", ["season", "round"], "races"),
+        _missing_sql("sprints_driver", "sprint_results", ["driverId"], "drivers"),
+        _missing_sql("sprints_constructor", "sprint_results", ["constructorId"], "constructors"),
+        _missing_sql("sprints_race", "sprint_results", ["season", "round"], "races"),
+        _missing_sql("races_circuit", "races", ["circuitId"], "circuits"),
+    ]),
+    "results_validation_quarantine": """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN coalesce(grid < 0 OR laps < 0 OR points < 0, false) OR coalesce(isnan(points), false)
+         THEN 'negative_value' END,
+    CASE WHEN season IS NULL OR round IS NULL OR constructorId IS NULL OR driverId IS NULL
+         THEN 'null_key' END,
+    CASE WHEN coalesce(regexp_matches(positionText, '^[0-9]+$'), false)
+              AND (position IS NULL OR TRY_CAST(positionText AS DECIMAL(38,0)) IS NULL
+                   OR CAST(position AS DECIMAL(38,0)) <> TRY_CAST(positionText AS DECIMAL(38,0)))
+         THEN 'position_mismatch' END,
+    CASE WHEN date IS NULL OR coalesce(season IS NOT NULL AND year(date) <> season, false)
+         THEN 'season_date' END,
+    CASE WHEN positionText IS NULL OR NOT (coalesce(regexp_matches(positionText, '^[0-9]+$'), false)
+              OR positionText IN ('R', 'D', 'W', 'N', 'E', 'F'))
+         THEN 'unknown_position_text' END], lambda x: x IS NOT NULL) AS reasons
+  FROM race_results)
+WHERE len(reasons) > 0""",
+    "column_profile": _profile_sql("race_results", _RESULT_COLUMNS) + "\nUNION ALL\n"
+    + _profile_sql("sprint_results", _SPRINT_COLUMNS),
+    "landing_file_audit": "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS source, file_name, count(*) AS rows, count(DISTINCT {_KEY_STRUCT}) AS keys,
+       max(landed_at) AS landed_at, min(date) AS first_race_date, max(date) AS last_race_date,
+       CAST(date_diff('day', max(date), CAST(max(landed_at) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER)
+         AS lag_days
+FROM {t} GROUP BY file_name""" for t in ("race_results", "sprint_results")),
+    "conflicting_result_versions": "\nUNION ALL\n".join(f"""
+SELECT '{label}' AS session_type, season, round, constructorId AS constructor_id,
+       driverId AS driver_id, count(DISTINCT {_TUPLE}) AS versions,
+       count(DISTINCT file_name) AS files, min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed
+FROM {t} WHERE season IS NOT NULL AND round IS NOT NULL AND constructorId IS NOT NULL
+  AND driverId IS NOT NULL
+GROUP BY season, round, constructorId, driverId HAVING count(DISTINCT {_TUPLE}) >= 2"""
+        for label, t in ((RACES, "race_results"), (SPRINTS, "sprint_results"))),
+    "redelivered_files": "\nUNION ALL\n".join(f"""
+SELECT * FROM (
+  WITH keys AS (SELECT DISTINCT file_name, {_KEY_STRUCT} AS k FROM {t}),
+  files AS (SELECT file_name, list_sort(list(k)) AS ks, count(*) AS n,
+                   (SELECT min(landed_at) FROM {t} x WHERE x.file_name = keys.file_name) AS fl
+            FROM keys GROUP BY file_name),
+  pairs AS (SELECT a.file_name AS original_file, b.file_name AS resent_file, a.n AS keys
+            FROM files a JOIN files b ON a.ks = b.ks
+            WHERE a.fl < b.fl OR (a.fl = b.fl AND a.file_name < b.file_name)),
+  tuples AS (SELECT DISTINCT file_name, {_KEY_STRUCT} AS k, {_TUPLE} AS v FROM {t}),
+  per_key AS (SELECT p.original_file, p.resent_file, t.k,
+                     list_sort(list(DISTINCT t.v) FILTER (WHERE t.file_name = p.original_file)) AS va,
+                     list_sort(list(DISTINCT t.v) FILTER (WHERE t.file_name = p.resent_file)) AS vb
+              FROM pairs p JOIN tuples t ON t.file_name IN (p.original_file, p.resent_file)
+              GROUP BY ALL)
+  SELECT '{label}' AS session_type, p.original_file, p.resent_file, p.keys,
+         count(*) FILTER (WHERE k.va IS DISTINCT FROM k.vb) AS changed_keys
+  FROM pairs p LEFT JOIN per_key k ON p.original_file = k.original_file
+    AND p.resent_file = k.resent_file
+  GROUP BY ALL)""" for label, t in ((RACES, "race_results"), (SPRINTS, "sprint_results"))),
+}
