@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import sketches
 from pitwall.operators.cleaning import drop_null_keys
-from pitwall.plans import analytics, inputs, models, network, quality, reports, silver, standings
+from pitwall.plans import (
+    analytics,
+    inputs,
+    models,
+    network,
+    quality,
+    refresh,
+    reports,
+    silver,
+    standings,
+)
 from pitwall.plans.inputs import landing
 from pitwall.session import new_work_dir
 
@@ -304,3 +314,25 @@ def retirement_risk_model(spark: SparkSession, root: str,
     path = model_path or new_work_dir(spark, "retirement-model")
     return models.retirement_risk_model(inputs.current_race_results(spark, root),
                                         inputs.silver_races(spark, root), path)
+
+
+# Table maintenance ------------------------------------------------------------------------
+
+def export_fact_by_season(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export the fact table split by season below `out_dir` (a fresh folder in the shared
+    working folder by default) and return the rows read back from the export."""
+    out = out_dir or new_work_dir(spark, "fact-by-season")
+    refresh.export_by_season(inputs.fact_season_results(spark, root), out)
+    return refresh.read_export(spark, out)
+
+
+def nationality_region_lookup(spark: SparkSession, root: str, database: str | None = None
+                              ) -> DataFrame:
+    """Rebuild the gold lookup table from the nationality_region pairs and return it. The
+    table lives in `database` (by default a fresh one stored in the shared folder)."""
+    if database is None:
+        database = f"pitwall_lookup_{new_work_dir(spark, 'x').rsplit('-', 1)[-1]}"
+        location = new_work_dir(spark, "lookup-db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    return refresh.rebuild_lookup(spark, f"{database}.nationality_region",
+                                  landing(spark, root, "nationality_region"))

@@ -105,8 +105,12 @@ def current_results(bronze: DataFrame, keys: Sequence[str] = RESULT_GRAIN,
     key, rename to snake case and title-case the race name.
 
     Works for race and sprint results alike (sprint fields are selected by name). The
-    NULL filter reaches the Parquet scan; de-duplication is one shuffle on the key.
+    landing time is `landed_at`, or for a bronze table read from landing files, the
+    file's modification time `file_modified`. The NULL filter reaches the Parquet scan;
+    de-duplication is one shuffle on the key.
     """
+    if "landed_at" not in bronze.columns and "file_modified" in bronze.columns:
+        bronze = bronze.withColumn("landed_at", F.col("file_modified"))
     df = drop_null_keys(bronze, RESULT_KEY)
     df = dedup_by_key(df, list(keys), result_survivor_order())
     extra = ["landed_at"] if keep_landed_at else []
