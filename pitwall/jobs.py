@@ -7,6 +7,8 @@ live in `pitwall.plans` and take DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,7 +333,7 @@ def nationality_region_lookup(spark: SparkSession, root: str, database: str | No
     """Rebuild the gold lookup table from the nationality_region pairs and return it. The
     table lives in `database` (by default a fresh one stored in the shared folder)."""
     if database is None:
-        database = f"pitwall_lookup_{new_work_dir(spark, 'x').rsplit('-', 1)[-1]}"
+        database = f"pitwall_lookup_{uuid.uuid4().hex[:12]}"
         location = new_work_dir(spark, "lookup-db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return refresh.rebuild_lookup(spark, f"{database}.nationality_region",

@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 # Iterations between reliable checkpoints; in between, each iteration is persisted, so a
 # lost executor recomputes at most this many iterations from the last checkpoint.
 CHECKPOINT_EVERY = 5
+# Rows per partition of the iteration data (edge or membership rows).
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _parts(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def _advance(new: DataFrame, i: int) -> DataFrame:
-    if (i + 1) % CHECKPOINT_EVERY == 0:
-        return new.checkpoint(eager=True)
-    return new.persist()
+    """Keep iteration `i`: a reliable checkpoint every few iterations, otherwise a
+    persisted copy (filled by the iteration's convergence check)."""
+    return new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -32,8 +38,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     summed). Rank flows along out-edges in proportion to weight; nodes without out-edges
     spread their rank uniformly over all nodes; teleport is uniform. Scores sum to 1.
     Iterates until the L1 change is below `tol` (or `max_iter`), returning `id`, `score`.
-    Each iteration runs one job, which computes the new ranks and, in the same
-    aggregate, the L1 change and the rank held by dangling nodes for the next step.
+
+    Ranks and edges are hash-partitioned the same way (ranks by id, edges by src, with a
+    partition count that grows with the edge count), so the join of ranks with out-edges
+    needs no shuffle; each iteration shuffles only the contributions, by destination. One
+    job per iteration computes the new ranks together with the L1 change and the rank
+    held by dangling nodes for the next step.
     """
     spark = nodes.sparkSession
     e = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
@@ -41,9 +51,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     share = (e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight"))
                                           .alias("frac"))).checkpoint(eager=True)
+    n_parts = _parts(share.count())
+    share = share.repartition(n_parts, "src").checkpoint(eager=True)
     ids = (nodes.select("id").distinct()
            .join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
            .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+           .repartition(n_parts, "id")
            .checkpoint(eager=True))
     stats = ids.agg(F.count(F.lit(1)).alias("n"),
                     F.count(F.when(~F.col("has_out"), F.lit(1))).alias("dangling")).collect()[0]
@@ -52,19 +65,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return spark.createDataFrame([], "id string, score double")
     ranks = ids.select("id", "has_out", F.lit(1.0 / n).alias("score"))
     dangling = stats["dangling"] / n
+    previous = None
     for i in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = (ranks.select("id", "score").join(share, F.col("id") == F.col("src"))
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("score") * F.col("frac")).alias("inflow")))
+        inflow = (ranks.select("id", "score").join(share, F.col("id") == F.col("src"))
+                  .select(F.col("dst").alias("id"), (F.col("score") * F.col("frac")).alias("c"))
+                  .repartition(n_parts, "id")
+                  .groupBy("id").agg(F.sum("c").alias("inflow")))
         new = _advance(
-            ranks.join(flow, "id", "left").select(
+            ranks.join(inflow, "id", "left").select(
                 "id", "has_out",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
                 F.col("score").alias("_old")), i)
         step = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
                        F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")) \
             .collect()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.drop("_old")
         dangling = step["dangling"] or 0.0
         if step["delta"] is None or step["delta"] < tol:
@@ -81,21 +99,30 @@ def connected_components(vertices: DataFrame, memberships: DataFrame,
     groups). The graph is treated as bipartite (vertex - group), which links every member
     of a group without ever listing the pairs. Labels propagate as minimum ids: each
     round, a group takes the smallest label of its members and a vertex the smallest
-    label of its groups, until nothing changes. Returns `id`, `component` (the smallest id
-    in the component) and `size`.
+    label of its groups, until nothing changes. Memberships are kept partitioned by
+    vertex, as are the labels, so the label lookup needs no shuffle; each round shuffles
+    the memberships once by group and the group labels once back by vertex. Returns
+    `id`, `component` (the smallest id in the component) and `size`.
     """
     m = memberships.select("id", "group").distinct().checkpoint(eager=True)
-    labels = vertices.select("id").distinct().withColumn("component", F.col("id")) \
-        .checkpoint(eager=True)
+    n_parts = _parts(m.count())
+    m = m.repartition(n_parts, "id").checkpoint(eager=True)
+    labels = (vertices.select("id").distinct().repartition(n_parts, "id")
+              .withColumn("component", F.col("id")).checkpoint(eager=True))
+    previous = None
     for i in range(max_iter):
         group_min = (m.join(labels, "id").groupBy("group")
                      .agg(F.min("component").alias("group_label")))
-        offered = (m.join(group_min, "group").groupBy("id")
-                   .agg(F.min("group_label").alias("offered")))
+        offered = (m.join(group_min, "group").select("id", "group_label")
+                   .repartition(n_parts, "id")
+                   .groupBy("id").agg(F.min("group_label").alias("offered")))
         new = _advance(labels.join(offered, "id", "left").select(
             "id", F.least(F.col("component"), F.coalesce("offered", F.col("component")))
             .alias("component"), F.col("component").alias("_old")), i)
-        changed = new.filter(F.col("component") != F.col("_old")).limit(1).count()
+        changed = new.filter(F.col("component") != F.col("_old")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         labels = new.drop("_old")
         if changed == 0:
             break

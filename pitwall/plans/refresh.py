@@ -37,15 +37,24 @@ def insert_lookup_values(spark: SparkSession, name: str, rows: Sequence[tuple[st
     insert_values(spark, name, rows)
 
 
+SILVER_KEYS = {
+    "circuits": ["circuitId"], "races": ["season", "round"], "constructors": ["constructorId"],
+    "drivers": ["driverId"], "results": list(silver.RESULT_GRAIN),
+    "sprints": list(silver.RESULT_GRAIN),
+}
+
+
 def full_refresh(spark: SparkSession, landing_dir: str, warehouse: str, prefix: str,
-                 lookup_pairs: DataFrame) -> DataFrame:
+                 lookup_pairs: DataFrame, report_path: str | None = None) -> DataFrame:
     """Rebuild all seventeen tables from the landing files, in dependency order.
 
     Creates the layer databases under `warehouse`, ingests the six bronze tables, cleans
     the six silver tables, rebuilds the gold lookup, then the three dimensions and the
     fact table. Each table is replaced only after its new rows are fully written, so a
     failing step stops the run and every table not yet replaced keeps its old contents.
-    Returns one row per table written: table_name and row_count.
+    Returns one row per table written: table_name and row_count. With `report_path`,
+    the cleaning report of each silver table (NULL-key rows, whole-row duplicates before
+    and after) is written there as Parquet.
     """
     create_layers(spark, warehouse, prefix)
     b, s, g = (layer_db(prefix, x) for x in ("bronze", "silver", "gold"))
@@ -67,6 +76,14 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse: str, prefix:
     put(silver.silver_drivers(spark.table(f"{b}.drivers")), s, "drivers")
     put(_silver_from_bronze(spark.table(f"{b}.results")), s, "results", replace_schema=True)
     put(_silver_from_bronze(spark.table(f"{b}.sprints")), s, "sprints")
+    if report_path:
+        reports = [silver.cleaning_report(f"silver.{t}", spark.table(f"{b}.{t}"),
+                                          spark.table(f"{s}.{t}"), keys)
+                   for t, keys in SILVER_KEYS.items()]
+        out = reports[0]
+        for r in reports[1:]:
+            out = out.unionByName(r)
+        out.write.mode("overwrite").parquet(report_path)
     lookup_name = f"{g}.nationality_region"
     rebuild_lookup(spark, lookup_name, lookup_pairs)
     written.append(("gold.nationality_region", lookup_name))

@@ -136,6 +136,26 @@ def duplicate_report(df: DataFrame) -> DataFrame:
     return duplicate_rows(df)
 
 
+def cleaning_report(table: str, bronze: DataFrame, cleaned: DataFrame,
+                    keys: Sequence[str]) -> DataFrame:
+    """One row per cleaning run: rows with a NULL key part, and whole-row duplicate groups
+    (audit columns included) before and after cleaning; the last is 0 when the cleaning
+    worked. Three single-row aggregations, stacked and folded into one row."""
+    parts = [
+        null_key_rows(bronze, keys).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("null_key_rows").alias("metric"), "n"),
+        duplicate_rows(bronze).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("duplicates_before").alias("metric"), "n"),
+        duplicate_rows(cleaned).agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("duplicates_after").alias("metric"), "n"),
+    ]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.agg(*[F.max(F.when(F.col("metric") == m, F.col("n"))).alias(m)
+                         for m in ("null_key_rows", "duplicates_before", "duplicates_after")]
+                       ).select(F.lit(table).alias("table_name"), "null_key_rows",
+                                "duplicates_before", "duplicates_after")
+
+
 # Reference SQL (DuckDB) over the landing tables registered as views under their names.
 # Each constant states what a cleaning step returns, without lineage columns, and is
 # composed into the SQL of the reports built on it.
