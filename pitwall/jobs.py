@@ -338,3 +338,24 @@ def nationality_region_lookup(spark: SparkSession, root: str, database: str | No
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return refresh.rebuild_lookup(spark, f"{database}.nationality_region",
                                   landing(spark, root, "nationality_region"))
+
+
+def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per silver table: landing rows with a NULL key part, and whole-row duplicate groups
+    before and after cleaning (after is 0 when the de-duplication held)."""
+    cleaners = {
+        "circuits": (silver.silver_circuits, ["circuitId"]),
+        "races": (silver.silver_races, ["season", "round"]),
+        "constructors": (silver.silver_constructors, ["constructorId"]),
+        "drivers": (silver.silver_drivers, ["driverId"]),
+        "race_results": (silver.silver_results, list(silver.RESULT_GRAIN)),
+        "sprint_results": (silver.silver_results, list(silver.RESULT_GRAIN)),
+    }
+    frames = []
+    for name, (clean, keys) in cleaners.items():
+        raw = landing(spark, root, name)
+        frames.append(silver.cleaning_report(name, raw, clean(raw), keys))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

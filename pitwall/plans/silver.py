@@ -224,3 +224,24 @@ def with_sql(body: str, **ctes: str) -> str:
     """Prefix `body` with named common table expressions."""
     parts = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
     return f"WITH {parts}\n{body}"
+
+
+def _cleaning_report_sql(table: str, keys: list[str], cleaned_sql: str) -> str:
+    nulls = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""
+SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {table} WHERE {nulls}) AS null_key_rows,
+       (SELECT count(*) FROM (SELECT t FROM (SELECT {table} AS t FROM {table}) GROUP BY t
+                              HAVING count(*) > 1)) AS duplicates_before,
+       (SELECT count(*) FROM (SELECT c FROM (SELECT c FROM ({cleaned_sql}) c) GROUP BY c
+                              HAVING count(*) > 1)) AS duplicates_after"""
+
+
+CLEANING_REPORT_SQL = "\nUNION ALL\n".join([
+    _cleaning_report_sql("circuits", ["circuitId"], SILVER_CIRCUITS_SQL),
+    _cleaning_report_sql("races", ["season", "round"], SILVER_RACES_SQL),
+    _cleaning_report_sql("constructors", ["constructorId"], SILVER_CONSTRUCTORS_SQL),
+    _cleaning_report_sql("drivers", ["driverId"], SILVER_DRIVERS_SQL),
+    _cleaning_report_sql("race_results", list(RESULT_KEY), CURRENT_RACE_RESULTS_SQL),
+    _cleaning_report_sql("sprint_results", list(RESULT_KEY), CURRENT_SPRINT_RESULTS_SQL),
+])

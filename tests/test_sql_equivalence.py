@@ -35,6 +35,7 @@ CASES = {
     "points_by_continent": (jobs.points_by_continent, standings.POINTS_BY_CONTINENT_SQL),
     "points_rollup": (jobs.points_rollup, standings.POINTS_ROLLUP_SQL),
     "season_summary": (jobs.season_summary, standings.SEASON_SUMMARY_SQL),
+    "cleaning_report": (jobs.cleaning_report, silver.CLEANING_REPORT_SQL),
 }
 for _name in getattr(analytics, "REFERENCE_SQL", {}):
     CASES[_name] = (getattr(jobs, _name), analytics.REFERENCE_SQL[_name])
