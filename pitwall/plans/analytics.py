@@ -275,14 +275,14 @@ def results_star_view(fact: DataFrame, races: DataFrame, drivers: DataFrame,
                       "driver_name", "driver_region", "constructor_name", "constructor_region")
 
 
-# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+# Equivalent DuckDB SQL over the landing tables registered as views under their names.
 
 _DIGITS = "coalesce(regexp_matches(finish_position_text, '^[0-9]+$'), false)"
 _PTS = "coalesce(CASE WHEN isnan(CAST(points AS DOUBLE)) THEN 0.0 ELSE CAST(points AS DOUBLE) END, 0.0)"
 _CUR = {"cur_r": CURRENT_RACE_RESULTS_SQL}
 _BOTH = {"cur_r": CURRENT_RACE_RESULTS_SQL, "cur_s": CURRENT_SPRINT_RESULTS_SQL}
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "circuit_finish_rate": with_sql(f"""
 SELECT r.circuit_id, count(*) AS starts, count(*) FILTER (WHERE {_DIGITS}) AS finishers,
        count(*) FILTER (WHERE {_DIGITS}) / count(*) AS finish_rate, avg(c.laps) AS avg_laps

@@ -216,7 +216,7 @@ def redelivered_files(results: DataFrame, sprints: DataFrame) -> DataFrame:
     return side(results, RACES).unionByName(side(sprints, SPRINTS))
 
 
-# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+# Equivalent DuckDB SQL over the landing tables registered as views under their names.
 
 def _null_key_sql(table: str, keys: list[str]) -> str:
     cond = " OR ".join(f"{k} IS NULL" for k in keys)
@@ -259,7 +259,7 @@ _SPRINT_COLUMNS = ["date", "raceName", "round", "season", "url", "constructorId"
 _KEY_STRUCT = "{'s': season, 'r': round, 'c': constructorId, 'd': driverId}"
 _TUPLE = "{" + ", ".join(f"'{c}': {c}" for c in RESULT_FIELDS) + "}"
 
-REFERENCE_SQL = {
+EQUIVALENT_SQL = {
     "null_key_report": "\nUNION ALL\n".join(
         _null_key_sql(t, k) for t, k in LANDING_KEYS.items()),
     "duplicate_rows_report": "\nUNION ALL\n".join(_dup_sql_all(t) for t in LANDING_KEYS),

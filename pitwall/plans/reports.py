@@ -62,7 +62,7 @@ def race_by_key(silver_races: DataFrame, season: str, round_: str) -> DataFrame:
             .select("season", "round", "race_name", "race_date", "circuit_id"))
 
 
-# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+# Equivalent DuckDB SQL over the landing tables registered as views under their names.
 
 def season_winners_sql(season: int = 2021) -> str:
     return with_sql(f"""

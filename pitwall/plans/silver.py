@@ -29,7 +29,7 @@ AUDIT = ["time_stamp", "file_path", "file_name"]
 
 # Default de-duplication grain of results: one row per car per race.
 RESULT_GRAIN = tuple(RESULT_KEY)
-# The grain as the original cleaning code wrote it, without the round.
+# A coarser grain without the round: one result per constructor, season and driver.
 LEGACY_RESULT_GRAIN = ("constructorId", "season", "driverId")
 
 RESULT_RENAMES = {
@@ -156,7 +156,7 @@ def cleaning_report(table: str, bronze: DataFrame, cleaned: DataFrame,
                                 "duplicates_before", "duplicates_after")
 
 
-# Reference SQL (DuckDB) over the landing tables registered as views under their names.
+# Equivalent DuckDB SQL over the landing tables registered as views under their names.
 # Each constant states what a cleaning step returns, without lineage columns, and is
 # composed into the SQL of the reports built on it.
 

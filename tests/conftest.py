@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folders, and a comparison of a
-Spark result with a DuckDB reference query over the same Parquet tables."""
+Spark result with an equivalent DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 

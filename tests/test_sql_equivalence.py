@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly the rows that statement
+"""Every job with an equivalent SQL statement returns exactly the rows that statement
 returns, on the small and odd tables (which hold NULLs, repeats and repeated keys)."""
 
 from __future__ import annotations
@@ -37,24 +37,24 @@ CASES = {
     "season_summary": (jobs.season_summary, standings.SEASON_SUMMARY_SQL),
     "cleaning_report": (jobs.cleaning_report, silver.CLEANING_REPORT_SQL),
 }
-for _name in getattr(analytics, "REFERENCE_SQL", {}):
-    CASES[_name] = (getattr(jobs, _name), analytics.REFERENCE_SQL[_name])
-for _name in getattr(quality, "REFERENCE_SQL", {}):
-    CASES[_name] = (getattr(jobs, _name), quality.REFERENCE_SQL[_name])
+for _name in getattr(analytics, "EQUIVALENT_SQL", {}):
+    CASES[_name] = (getattr(jobs, _name), analytics.EQUIVALENT_SQL[_name])
+for _name in getattr(quality, "EQUIVALENT_SQL", {}):
+    CASES[_name] = (getattr(jobs, _name), quality.EQUIVALENT_SQL[_name])
 
 SCALES = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_equivalent_sql(spark, name, scale):
     root = data_dir(scale)
     job, sql = CASES[name]
     assert_matches_sql(job(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_current_results_match_reference_sql(spark, scale):
+def test_current_results_match_equivalent_sql(spark, scale):
     root = data_dir(scale)
     assert_matches_sql(jobs.silver_race_results(spark, root), root,
                        silver.CURRENT_RACE_RESULTS_SQL, drop=("time_stamp", "file_path"))
