@@ -1,10 +1,12 @@
 """Iterative graph algorithms on DataFrames: weighted PageRank and connected components.
 
-Each iteration is a join of the current values with the edge list and an aggregation by
-destination, so work per iteration is proportional to the number of edges and nodes, and
-no node's neighbourhood is gathered into one task beyond its aggregated value. Iteration
-values are persisted, and every few iterations written with a reliable checkpoint to the
-shared checkpoint folder, which cuts lineage.
+Each iteration is a join of the current values with the edge (or membership) list and an
+aggregation by destination, so work per iteration is proportional to the number of edges
+and nodes, and no node's neighbourhood is gathered beyond its aggregated value. Vertices
+are numbered with longs inside the loop (hash aggregates, cheap joins) and named again at
+the end. Iteration values are persisted; lineage is cut with a reliable checkpoint to the
+shared checkpoint folder every few iterations, so the plan stays small and a lost
+executor recomputes only the iterations since the last checkpoint.
 """
 
 from __future__ import annotations
@@ -12,22 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-# Iterations between reliable checkpoints; in between, each iteration is persisted, so a
-# lost executor recomputes at most this many iterations from the last checkpoint.
-CHECKPOINT_EVERY = 5
-# Rows per partition of the iteration data (edge or membership rows).
+# Rows (edges or memberships) per partition of the iteration data.
 ROWS_PER_PARTITION = 1_000_000
+# Iterations between reliable checkpoints.
+CHECKPOINT_EVERY = 5
 
 
 def _parts(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
-def _advance(new: DataFrame, i: int) -> DataFrame:
-    """Keep iteration `i`: a reliable checkpoint every few iterations, otherwise a
-    persisted copy (filled by the iteration's convergence check)."""
-    return new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
+def _spread(df: DataFrame, n_parts: int, col: str) -> DataFrame:
+    """Hash-partition by `col` into `n_parts`. Data small enough for one partition (at most
+    ROWS_PER_PARTITION rows, a bounded size) is kept in one partition instead, so the
+    joins and aggregations of an iteration need no exchange."""
+    return df.coalesce(1) if n_parts == 1 else df.repartition(n_parts, col)
+
+
+def _keep(df: DataFrame, i: int) -> DataFrame:
+    """Persist an iteration's values; every CHECKPOINT_EVERY iterations also write them
+    with a reliable checkpoint, which cuts the lineage and the plan."""
+    df = df.persist()
+    if (i + 1) % CHECKPOINT_EVERY == 0:
+        cut = df.checkpoint(eager=True).persist()
+        cut.count()
+        df.unpersist()
+        return cut
+    return df
+
+
+def _number(names: DataFrame) -> DataFrame:
+    """Distinct names with a unique long id each (`name`, `vid`)."""
+    return (names.distinct().withColumn("vid", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -35,96 +54,107 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """PageRank of a weighted directed graph.
 
     nodes: column `id`. edges: columns `src`, `dst`, `weight` (positive; parallel edges are
-    summed). Rank flows along out-edges in proportion to weight; nodes without out-edges
-    spread their rank uniformly over all nodes; teleport is uniform. Scores sum to 1.
-    Iterates until the L1 change is below `tol` (or `max_iter`), returning `id`, `score`.
-
-    Ranks and edges are hash-partitioned the same way (ranks by id, edges by src, with a
-    partition count that grows with the edge count), so the join of ranks with out-edges
-    needs no shuffle; each iteration shuffles only the contributions, by destination. One
-    job per iteration computes the new ranks together with the L1 change and the rank
-    held by dangling nodes for the next step.
+    summed; self-edges dropped). Rank flows along out-edges in proportion to weight; nodes
+    without out-edges spread their rank uniformly over all nodes; teleport is uniform.
+    Scores sum to 1. Returns `id`, `score` once the L1 change between iterations is below
+    `tol` (checked every CHECKPOINT_EVERY iterations) or after `max_iter` iterations.
+
+    Each iteration reads the ranks once (join with the out-edges, co-partitioned by
+    source) and shuffles only the contributions, by destination. The rank held by
+    dangling nodes is the one scalar collected per iteration.
     """
     spark = nodes.sparkSession
-    e = edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
-        F.sum("weight").alias("weight"))
-    out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    share = (e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight"))
-                                          .alias("frac"))).checkpoint(eager=True)
+    names = _number(nodes.select(F.col("id").alias("name")))
+    vid = names.select(F.col("name").alias("_n"), F.col("vid").alias("_v"))
+    e = (edges.filter(F.col("src") != F.col("dst"))
+         .join(vid, F.col("src") == F.col("_n")).select(F.col("_v").alias("s"), "dst", "weight")
+         .join(vid, F.col("dst") == F.col("_n")).select("s", F.col("_v").alias("d"), "weight")
+         .groupBy("s", "d").agg(F.sum("weight").alias("w")))
+    out_w = e.groupBy("s").agg(F.sum("w").alias("out_w"))
+    share = e.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out_w")).alias("frac")) \
+        .checkpoint(eager=True)
     n_parts = _parts(share.count())
-    share = share.repartition(n_parts, "src").checkpoint(eager=True)
-    ids = (nodes.select("id").distinct()
-           .join(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-           .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-           .repartition(n_parts, "id")
-           .checkpoint(eager=True))
-    stats = ids.agg(F.count(F.lit(1)).alias("n"),
-                    F.count(F.when(~F.col("has_out"), F.lit(1))).alias("dangling")).collect()[0]
+    share = _spread(share, n_parts, "s").persist()
+    nodes_df = (names.select("vid")
+                .join(out_w.select(F.col("s").alias("vid"), F.lit(True).alias("has_out")),
+                      "vid", "left")
+                .select("vid", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    nodes_df = _spread(nodes_df, n_parts, "vid").persist()
+    stats = nodes_df.agg(F.count(F.lit(1)).alias("n"),
+                         F.count(F.when(~F.col("has_out"), F.lit(1))).alias("dangling")).collect()[0]
     n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
-    ranks = ids.select("id", "has_out", F.lit(1.0 / n).alias("score"))
+    ranks = _keep(nodes_df.select("vid", "has_out", F.lit(1.0 / n).alias("score")), 0)
     dangling = stats["dangling"] / n
-    previous = None
-    for i in range(max_iter):
+    for i in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        inflow = (ranks.select("id", "score").join(share, F.col("id") == F.col("src"))
-                  .select(F.col("dst").alias("id"), (F.col("score") * F.col("frac")).alias("c"))
-                  .repartition(n_parts, "id")
-                  .groupBy("id").agg(F.sum("c").alias("inflow")))
-        new = _advance(
-            ranks.join(inflow, "id", "left").select(
-                "id", "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                F.col("score").alias("_old")), i)
-        step = new.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-                       F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")) \
-            .collect()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        ranks = new.drop("_old")
-        dangling = step["dangling"] or 0.0
-        if step["delta"] is None or step["delta"] < tol:
+        inflow = (ranks.join(share, F.col("vid") == F.col("s"))
+                  .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac")).alias("c"))
+                  .transform(lambda df: df if n_parts == 1 else df.repartition(n_parts, "vid"))
+                  .groupBy("vid").agg(F.sum("c").alias("inflow")))
+        new = _keep(nodes_df.join(inflow, "vid", "left").select(
+            "vid", "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")), i)
+        dangling = new.agg(F.sum(F.when(~F.col("has_out"), F.col("score")))).collect()[0][0] or 0.0
+        done = False
+        if (i + 1) % CHECKPOINT_EVERY == 0 or i == max_iter:
+            delta = (new.alias("a").join(ranks.alias("b"), "vid")
+                     .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).collect()[0][0])
+            done = delta is None or delta < tol
+        ranks.unpersist()
+        ranks = new
+        if done:
             break
-    return ranks.select("id", "score")
+    return ranks.join(names, "vid").select(F.col("name").alias("id"), "score")
 
 
 def connected_components(vertices: DataFrame, memberships: DataFrame,
-                         max_iter: int = 100) -> DataFrame:
+                         max_iter: int = 200) -> DataFrame:
     """Connected components of the graph in which two vertices are linked when they share
     a group.
 
     vertices: column `id`. memberships: columns `id`, `group` (a vertex may be in many
-    groups). The graph is treated as bipartite (vertex - group), which links every member
-    of a group without ever listing the pairs. Labels propagate as minimum ids: each
-    round, a group takes the smallest label of its members and a vertex the smallest
-    label of its groups, until nothing changes. Memberships are kept partitioned by
-    vertex, as are the labels, so the label lookup needs no shuffle; each round shuffles
-    the memberships once by group and the group labels once back by vertex. Returns
-    `id`, `component` (the smallest id in the component) and `size`.
+    groups). Each group becomes a star: every member is linked to the group's smallest
+    member, so linking all members never lists their pairs and there are at most as many
+    edges as memberships. The stars are merged with the alternating large-star and
+    small-star steps (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014), each a
+    group-by and a join over the edges, which needs O(log^2 n) rounds. They stop when
+    every component is one star around its smallest vertex. Returns `id`, `component`
+    (the smallest id of its component, binary order) and `size`.
     """
-    m = memberships.select("id", "group").distinct().checkpoint(eager=True)
-    n_parts = _parts(m.count())
-    m = m.repartition(n_parts, "id").checkpoint(eager=True)
-    labels = (vertices.select("id").distinct().repartition(n_parts, "id")
-              .withColumn("component", F.col("id")).checkpoint(eager=True))
-    previous = None
-    for i in range(max_iter):
-        group_min = (m.join(labels, "id").groupBy("group")
-                     .agg(F.min("component").alias("group_label")))
-        offered = (m.join(group_min, "group").select("id", "group_label")
-                   .repartition(n_parts, "id")
-                   .groupBy("id").agg(F.min("group_label").alias("offered")))
-        new = _advance(labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce("offered", F.col("component")))
-            .alias("component"), F.col("component").alias("_old")), i)
-        changed = new.filter(F.col("component") != F.col("_old")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.drop("_old")
-        if changed == 0:
+    names = _number(vertices.select(F.col("id").alias("name")))
+    m = (memberships.select("id", "group").distinct()
+         .join(names, F.col("id") == F.col("name")).select("vid", "group"))
+    centre = m.groupBy("group").agg(F.min("vid").alias("c"))
+    # Edges are kept oriented from the larger vertex number `a` to the smaller `b`.
+    edges = (m.join(centre, "group").filter(F.col("vid") != F.col("c"))
+             .select(F.col("vid").alias("a"), F.col("c").alias("b")).distinct()
+             .checkpoint(eager=True))
+    n_parts = _parts(edges.count())
+    for _ in range(max_iter):
+        # Large star: each vertex u with its smallest neighbour-or-self m(u); every larger
+        # neighbour v of u is re-linked to m(u).
+        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("mu"))
+        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+                 .select(F.col("v").alias("a"), F.col("mu").alias("b")).distinct())
+        # Small star: each vertex a with its smaller neighbours N(a) and their minimum m;
+        # a and every member of N(a) are re-linked to m.
+        low2 = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(low2, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(low2.select("a", F.col("m").alias("b")))
+                 .filter(F.col("a") != F.col("b")).distinct())
+        edges = _spread(small, n_parts, "a").checkpoint(eager=True)
+        # Done when no edge ends at a vertex that itself points further (all stars).
+        inner = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+        if inner.limit(1).count() == 0:
             break
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("id", "component", "size")
+    labels = (names.select("vid").join(edges.select(F.col("a").alias("vid"), F.col("b").alias("label")),
+                                       "vid", "left")
+              .select("vid", F.coalesce("label", "vid").alias("label")))
+    named = labels.join(names, "vid")
+    comps = named.groupBy("label").agg(F.min("name").alias("component"),
+                                       F.count(F.lit(1)).alias("size"))
+    return named.join(comps, "label").select(F.col("name").alias("id"), "component", "size")

@@ -168,3 +168,17 @@ def test_merge_is_idempotent_and_order_free(spark):
     cols = [c for c in want.columns]
     assert sorted(_one(merged.select(*cols)), key=str) == sorted(_one(want), key=str)
     assert merged.filter("driver_id = 'd'").select("finish_position_text").collect()[0][0] == "D"
+
+
+def test_components_on_a_long_chain(spark):
+    from pitwall.operators.graph import connected_components
+    # Made-up vertices: a chain v00 - v01 - ... - v59 linked pairwise through groups, in
+    # shuffled group order, plus one vertex without groups.
+    n = 60
+    names = [f"v{i:02d}" for i in range(n)]
+    members = [(names[i], f"g{i}") for i in range(n - 1)] + \
+              [(names[i + 1], f"g{i}") for i in range(n - 1)]
+    m = spark.createDataFrame(members[::-1], "id string, group string")
+    v = spark.createDataFrame([(x,) for x in names] + [("alone",)], "id string")
+    got = {r["id"]: (r["component"], r["size"]) for r in connected_components(v, m).collect()}
+    assert got == {**{x: ("v00", n) for x in names}, "alone": ("alone", 1)}
