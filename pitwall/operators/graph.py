@@ -106,7 +106,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new
         if done:
             break
-    return ranks.join(names, "vid").select(F.col("name").alias("id"), "score")
+    result = ranks.join(names, "vid").select(F.col("name").alias("id"), "score") \
+        .checkpoint(eager=True)
+    for cached in (ranks, share, nodes_df):
+        cached.unpersist()
+    return result
 
 
 def connected_components(vertices: DataFrame, memberships: DataFrame,

@@ -57,11 +57,16 @@ def _features(rows: DataFrame, label: str, extra: list[Column] | None = None) ->
 
 def _fit_and_score(rows: DataFrame, label: str, feature_cols: list[str], model_path: str,
                    out_col: str) -> DataFrame:
+    # Features are written once (reliable checkpoint) and read by both training and
+    # scoring, instead of recomputing the cleaning and the prior-season windows twice.
+    rows = rows.select(*{c: None for c in
+                         ["season", "round", "constructor_id", "driver_id", label, *feature_cols]}) \
+        .checkpoint(eager=True)
     train = rows.filter(F.col("season") <= TRAIN_LAST_SEASON)
     score = rows.filter(F.col("season").between(*SCORE_SEASONS))
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=100,
+    lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=25,
                             regParam=1e-4, probabilityCol="_prob")
     model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("_label", F.col(label).cast("double")))
     model.write().overwrite().save(model_path)

@@ -116,6 +116,15 @@ def validate_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, broken
 
 
+def write_validation(raw: DataFrame, validated_path: str, quarantine_path: str) -> None:
+    """Write the clean rows to the validated table and the broken rows, with their
+    reasons, to the quarantine table. Each row lands in exactly one of the two, so
+    together they hold every input row."""
+    clean, broken = validate_results(raw)
+    broken.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.mode("overwrite").parquet(validated_path)
+
+
 def _tuple(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in RESULT_FIELDS])
 

@@ -182,3 +182,31 @@ def test_components_on_a_long_chain(spark):
     v = spark.createDataFrame([(x,) for x in names] + [("alone",)], "id string")
     got = {r["id"]: (r["component"], r["size"]) for r in connected_components(v, m).collect()}
     assert got == {**{x: ("v00", n) for x in names}, "alone": ("alone", 1)}
+
+
+def test_validation_splits_every_row(spark, small):
+    from pitwall.plans import quality
+    raw = spark.read.parquet(f"{small}/race_results.parquet")
+    root = tempfile.mkdtemp(prefix="pitwall-validate-")
+    quality.write_validation(raw, f"{root}/validated", f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/validated")
+    broken = spark.read.parquet(f"{root}/quarantine")
+    assert clean.count() + broken.count() == raw.count()
+    assert broken.filter(F.size("reasons") == 0).count() == 0
+    together = clean.unionByName(broken.drop("reasons"))
+    assert together.exceptAll(raw).count() == 0 and raw.exceptAll(together).count() == 0
+
+
+def test_export_reads_one_season_folder(spark, small):
+    from pitwall.plans import inputs
+    out = tempfile.mkdtemp(prefix="pitwall-export-") + "/fact"
+    fact = inputs.fact_season_results(spark, small)
+    refresh.export_by_season(fact, out)
+    seasons = sorted(r[0] for r in fact.select("season").distinct().collect() if r[0] is not None)
+    one = refresh.read_export(spark, out, seasons[0])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and f"(season#" in plan
+    files = set(one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    assert all(f"season={seasons[0]}/" in f for f in files)
+    assert one.count() == fact.filter(F.col("season") == seasons[0]).count()
+    assert os.path.isdir(os.path.join(out, f"season={seasons[0]}"))
