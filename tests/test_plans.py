@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 def test_null_key_filter_and_pruning_reach_scan(spark, small):
     plan = _plan(jobs.results_per_season(spark, small))
-    assert "ReadSchema: struct<season:int>" in plan or "season" in plan
+    assert "ReadSchema: struct<season:int>" in plan
     cur = _plan(jobs.grid_position_impact(spark, small))
     assert "PushedFilters: [IsNotNull(season), IsNotNull(round), IsNotNull(constructorId), " \
            "IsNotNull(driverId)" in cur
