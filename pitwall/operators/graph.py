@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import shared_dir
+
 # Rows (edges or memberships) per partition of the iteration data.
 ROWS_PER_PARTITION = 1_000_000
 # Iterations between reliable checkpoints.
@@ -64,6 +66,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     dangling nodes is the one scalar collected per iteration.
     """
     spark = nodes.sparkSession
+    shared_dir(spark)  # checkpoints go to the shared folder
     names = _number(nodes.select(F.col("id").alias("name")))
     vid = names.select(F.col("name").alias("_n"), F.col("vid").alias("_v"))
     e = (edges.filter(F.col("src") != F.col("dst"))
@@ -127,6 +130,7 @@ def connected_components(vertices: DataFrame, memberships: DataFrame,
     every component is one star around its smallest vertex. Returns `id`, `component`
     (the smallest id of its component, binary order) and `size`.
     """
+    shared_dir(vertices.sparkSession)  # checkpoints go to the shared folder
     names = _number(vertices.select(F.col("id").alias("name")))
     m = (memberships.select("id", "group").distinct()
          .join(names, F.col("id") == F.col("name")).select("vid", "group"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.star import maybe_broadcast
+from pitwall.session import shared_dir
 
 TRAIN_LAST_SEASON = 2015
 SCORE_SEASONS = (2016, 2025)
@@ -59,6 +60,7 @@ def _fit_and_score(rows: DataFrame, label: str, feature_cols: list[str], model_p
                    out_col: str) -> DataFrame:
     # Features are written once (reliable checkpoint) and read by both training and
     # scoring, instead of recomputing the cleaning and the prior-season windows twice.
+    shared_dir(rows.sparkSession)
     rows = rows.select(*{c: None for c in
                          ["season", "round", "constructor_id", "driver_id", label, *feature_cols]}) \
         .checkpoint(eager=True)
