@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import digits_only, points_or_zero
 from pitwall.operators.star import maybe_broadcast
+from pitwall.operators.ordering import position_in_group
 from pitwall.plans.gold import (
     DIM_CONSTRUCTORS_SQL,
     DIM_DRIVERS_SQL,
@@ -239,15 +240,29 @@ def constructor_reliability(results: DataFrame) -> DataFrame:
     return agg.withColumn("retirement_rate", F.col("retirements") / F.col("starts"))
 
 
-def rolling_driver_form(results: DataFrame) -> DataFrame:
-    """Mean points over each driver's current race and up to four races before it."""
+FORM_WINDOW = 5
+
+
+def rolling_driver_form(results: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
+    """Mean points over each driver's current race and up to `window - 1` races before it.
+
+    Written to survive a driver holding a large share of the rows: each row gets its
+    position in the driver's order from a balanced, range-partitioned numbering (no window
+    partition per driver), then adds its points to the `window` positions it belongs to,
+    and one aggregation by (driver, position) gives the means.
+    """
     rows = results.filter(F.col("date").isNotNull()).select(
         "season", "round", "constructor_id", "driver_id", "date",
         points_or_zero("points").alias("points"))
-    w = (Window.partitionBy("driver_id").orderBy("date", "season", "round", "constructor_id")
-         .rowsBetween(-4, Window.currentRow))
-    return rows.select("*", F.avg("points").over(w).alias("form"),
-                       F.count(F.lit(1)).over(w).cast("int").alias("races_in_window"))
+    ranked = position_in_group(rows, ["driver_id"], ["date", "season", "round", "constructor_id"],
+                               "_pos")
+    spread = ranked.select("driver_id", "points", F.explode(
+        F.sequence(F.col("_pos"), F.col("_pos") + F.lit(window - 1))).alias("_pos"))
+    means = spread.groupBy("driver_id", "_pos").agg(
+        F.avg("points").alias("form"), F.count(F.lit(1)).cast("int").alias("races_in_window"))
+    return ranked.join(means, ["driver_id", "_pos"]).select(
+        "season", "round", "constructor_id", "driver_id", "date", "points", "form",
+        "races_in_window")
 
 
 def races_per_country(dim_races: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import digits_only
 from pitwall.operators.graph import connected_components, pagerank
+from pitwall.operators.ordering import position_in_group
 
 
 def finishing_order_edges(results: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -15,9 +16,14 @@ def finishing_order_edges(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = results.filter(digits_only("finish_position_text")
                           & F.col("finish_position").isNotNull()) \
         .select("season", "round", "driver_id", "finish_position")
-    w = Window.partitionBy("season", "round").orderBy("finish_position", "driver_id")
-    edges = (rows.withColumn("ahead", F.lag("driver_id").over(w))
-             .filter(F.col("ahead").isNotNull() & (F.col("ahead") != F.col("driver_id")))
+    # Order within each race by a balanced numbering (a race never sorts in one task),
+    # then pair every car with the car one place ahead by an equi-join on the number.
+    placed = position_in_group(rows, ["season", "round"], ["finish_position", "driver_id"],
+                               "_place")
+    ahead = placed.select("season", "round", F.col("driver_id").alias("ahead"),
+                          (F.col("_place") + 1).alias("_place"))
+    edges = (placed.join(ahead, ["season", "round", "_place"])
+             .filter(F.col("ahead") != F.col("driver_id"))
              .select(F.col("driver_id").alias("src"), F.col("ahead").alias("dst"),
                      F.lit(1.0).alias("weight")))
     nodes = rows.select(F.col("driver_id").alias("id")).distinct()

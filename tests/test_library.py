@@ -210,3 +210,28 @@ def test_export_reads_one_season_folder(spark, small):
     assert all(f"season={seasons[0]}/" in f for f in files)
     assert one.count() == fact.filter(F.col("season") == seasons[0]).count()
     assert os.path.isdir(os.path.join(out, f"season={seasons[0]}"))
+
+
+def test_rolling_form_with_one_dominant_driver(spark):
+    from pyspark.sql import Window
+    from pitwall.plans.analytics import rolling_driver_form
+    # Made-up results: driver "hot" holds most rows, spread over every range partition.
+    rows = [("hot" if i % 10 else f"d{i % 7}", 2000 + i // 40, i % 40 + 1, f"k{i % 3}",
+             dt.date(2000, 1, 1) + dt.timedelta(days=i // 3), float(i % 11) if i % 13 else None)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "driver_id string, season int, round int, "
+                                     "constructor_id string, date date, points float")
+    got = rolling_driver_form(df.repartition(7))
+    w = (Window.partitionBy("driver_id").orderBy("date", "season", "round", "constructor_id")
+         .rowsBetween(-4, 0))
+    want = df.select("season", "round", "constructor_id", "driver_id", "date",
+                     F.coalesce(F.col("points").cast("double"), F.lit(0.0)).alias("points")) \
+        .select("*", F.avg("points").over(w).alias("form"),
+                F.count(F.lit(1)).over(w).cast("int").alias("races_in_window"))
+    key = lambda r: (r["driver_id"], r["date"], r["season"], r["round"], r["constructor_id"])
+    g = sorted(got.collect(), key=key)
+    e = sorted(want.collect(), key=key)
+    assert len(g) == len(e) == 3000
+    for a, b in zip(g, e):
+        assert key(a) == key(b) and a["races_in_window"] == b["races_in_window"]
+        assert a["form"] == pytest.approx(b["form"], rel=1e-12)
