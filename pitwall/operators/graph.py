@@ -4,45 +4,21 @@ Each iteration is a join of the current values with the edge (or membership) lis
 aggregation by destination, so work per iteration is proportional to the number of edges
 and nodes, and no node's neighbourhood is gathered beyond its aggregated value. Vertices
 are numbered with longs inside the loop (hash aggregates, cheap joins) and named again at
-the end. Iteration values are persisted; lineage is cut with a reliable checkpoint to the
-shared checkpoint folder every few iterations, so the plan stays small and a lost
-executor recomputes only the iterations since the last checkpoint.
+the end. Lineage is cut with reliable checkpoints in the shared checkpoint folder, so the
+plan stays small and a lost executor recomputes little.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.session import shared_dir
 
-# Rows (edges or memberships) per partition of the iteration data.
-ROWS_PER_PARTITION = 1_000_000
-# Iterations between reliable checkpoints.
-CHECKPOINT_EVERY = 5
-
-
-def _parts(rows: int) -> int:
-    return max(1, -(-rows // ROWS_PER_PARTITION))
-
-
-def _spread(df: DataFrame, n_parts: int, col: str) -> DataFrame:
-    """Hash-partition by `col` into `n_parts`. Data small enough for one partition (at most
-    ROWS_PER_PARTITION rows, a bounded size) is kept in one partition instead, so the
-    joins and aggregations of an iteration need no exchange."""
-    return df.coalesce(1) if n_parts == 1 else df.repartition(n_parts, col)
-
-
-def _keep(df: DataFrame, i: int) -> DataFrame:
-    """Persist an iteration's values; every CHECKPOINT_EVERY iterations also write them
-    with a reliable checkpoint, which cuts the lineage and the plan."""
-    df = df.persist()
-    if (i + 1) % CHECKPOINT_EVERY == 0:
-        cut = df.checkpoint(eager=True).persist()
-        cut.count()
-        df.unpersist()
-        return cut
-    return df
+# PageRank iterations between reliable checkpoints.
+CHECKPOINT_EVERY = 6
 
 
 def _number(names: DataFrame) -> DataFrame:
@@ -51,19 +27,20 @@ def _number(names: DataFrame) -> DataFrame:
             .checkpoint(eager=True))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
+             tol: float = 1e-10) -> DataFrame:
     """PageRank of a weighted directed graph.
 
     nodes: column `id`. edges: columns `src`, `dst`, `weight` (positive; parallel edges are
     summed; self-edges dropped). Rank flows along out-edges in proportion to weight; nodes
     without out-edges spread their rank uniformly over all nodes; teleport is uniform.
-    Scores sum to 1. Returns `id`, `score` once the L1 change between iterations is below
-    `tol` (checked every CHECKPOINT_EVERY iterations) or after `max_iter` iterations.
+    Scores sum to 1. Returns `id`, `score`.
 
-    Each iteration reads the ranks once (join with the out-edges, co-partitioned by
-    source) and shuffles only the contributions, by destination. The rank held by
-    dangling nodes is the one scalar collected per iteration.
+    The rank that nodes without out-edges spread is the same for every node, so it only
+    scales the fixed point. The loop therefore iterates x = 1/n + damping * P'x and divides
+    by the sum at the end, which needs no value on the driver per step. Every step shrinks
+    the distance to the fixed point by `damping`, so the number of steps that brings it
+    below `tol` is known beforehand.
     """
     spark = nodes.sparkSession
     shared_dir(spark)  # checkpoints go to the shared folder
@@ -76,93 +53,82 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out_w = e.groupBy("s").agg(F.sum("w").alias("out_w"))
     share = e.join(out_w, "s").select("s", "d", (F.col("w") / F.col("out_w")).alias("frac")) \
         .checkpoint(eager=True)
-    n_parts = _parts(share.count())
-    share = _spread(share, n_parts, "s").persist()
-    nodes_df = (names.select("vid")
-                .join(out_w.select(F.col("s").alias("vid"), F.lit(True).alias("has_out")),
-                      "vid", "left")
-                .select("vid", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    nodes_df = _spread(nodes_df, n_parts, "vid").persist()
-    stats = nodes_df.agg(F.count(F.lit(1)).alias("n"),
-                         F.count(F.when(~F.col("has_out"), F.lit(1))).alias("dangling")).collect()[0]
-    n = stats["n"]
+    n = names.count()
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
-    ranks = _keep(nodes_df.select("vid", "has_out", F.lit(1.0 / n).alias("score")), 0)
-    dangling = stats["dangling"] / n
-    for i in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
+    base = names.select("vid", F.lit(1.0 / n).alias("base"))
+    ranks = base.withColumnRenamed("base", "score")
+    for step in range(1, math.ceil(math.log(tol) / math.log(damping)) + 1):
         inflow = (ranks.join(share, F.col("vid") == F.col("s"))
-                  .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac")).alias("c"))
-                  .transform(lambda df: df if n_parts == 1 else df.repartition(n_parts, "vid"))
-                  .groupBy("vid").agg(F.sum("c").alias("inflow")))
-        new = _keep(nodes_df.join(inflow, "vid", "left").select(
-            "vid", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")), i)
-        dangling = new.agg(F.sum(F.when(~F.col("has_out"), F.col("score")))).collect()[0][0] or 0.0
-        done = False
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i == max_iter:
-            delta = (new.alias("a").join(ranks.alias("b"), "vid")
-                     .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).collect()[0][0])
-            done = delta is None or delta < tol
-        ranks.unpersist()
-        ranks = new
-        if done:
-            break
-    result = ranks.join(names, "vid").select(F.col("name").alias("id"), "score") \
-        .checkpoint(eager=True)
-    for cached in (ranks, share, nodes_df):
-        cached.unpersist()
-    return result
+                  .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac") * damping).alias("c")))
+        ranks = (base.select("vid", F.col("base").alias("c")).unionByName(inflow)
+                 .groupBy("vid").agg(F.sum("c").alias("score")))
+        if step % CHECKPOINT_EVERY == 0:
+            ranks = ranks.checkpoint(eager=True)
+    ranks = ranks.checkpoint(eager=True)
+    total = ranks.agg(F.sum("score").alias("total"))
+    return (ranks.crossJoin(F.broadcast(total)).join(names, "vid")
+            .select(F.col("name").alias("id"), (F.col("score") / F.col("total")).alias("score")))
+
+
+def merge_stars(edges: DataFrame) -> DataFrame:
+    """Connected components of an edge list (long columns `a`, `b`; order and repeats do
+    not matter; self-edges are ignored).
+
+    Returns `vertex`, `root` for every vertex that has an edge and is not itself the
+    smallest of its component: `root` is the smallest vertex of the component. Alternates
+    the large-star and small-star steps (Kiveris, Lattanzi, Mirrokni, Rastogi and
+    Vassilvitskii, 2014), each a group-by and a join over the edges, O(log^2 n) rounds. It
+    ends when the edges are one star per component: every vertex points at one vertex only,
+    and none of those points further. The minima are checkpointed before the join, so
+    adaptive execution can split the partition that holds a giant component's root.
+    """
+    shared_dir(edges.sparkSession)
+    # Edges are kept oriented from the larger vertex `a` to the smaller `b`.
+    edges = (edges.filter(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+             .checkpoint(eager=True))
+    while True:
+        pointing = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        unfinished = pointing.filter(F.col("n") > 1).select("a").unionByName(
+            edges.select(F.col("b").alias("a")).distinct().join(pointing, "a", "left_semi"))
+        if unfinished.isEmpty():
+            return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root"))
+        # Large star: each vertex u with its smallest neighbour-or-self m(u); every larger
+        # neighbour v of u is linked to m(u) instead.
+        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+        low = (both.groupBy("u").agg(F.min("v").alias("v"))
+               .select("u", F.least("u", "v").alias("m")).checkpoint(eager=True))
+        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+                 .checkpoint(eager=True))
+        # Small star: each vertex a with its smaller neighbours N(a) and their minimum m;
+        # a and every member of N(a) are linked to m.
+        low = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint(eager=True)
+        edges = (large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(low.select("a", F.col("m").alias("b")))
+                 .filter(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
 
 
-def connected_components(vertices: DataFrame, memberships: DataFrame,
-                         max_iter: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, memberships: DataFrame) -> DataFrame:
     """Connected components of the graph in which two vertices are linked when they share
     a group.
 
     vertices: column `id`. memberships: columns `id`, `group` (a vertex may be in many
     groups). Each group becomes a star: every member is linked to the group's smallest
     member, so linking all members never lists their pairs and there are at most as many
-    edges as memberships. The stars are merged with the alternating large-star and
-    small-star steps (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, 2014), each a
-    group-by and a join over the edges, which needs O(log^2 n) rounds. They stop when
-    every component is one star around its smallest vertex. Returns `id`, `component`
-    (the smallest id of its component, binary order) and `size`.
+    edges as memberships. Returns `id`, `component` (the smallest id of its component,
+    binary order) and `size`.
     """
     shared_dir(vertices.sparkSession)  # checkpoints go to the shared folder
     names = _number(vertices.select(F.col("id").alias("name")))
     m = (memberships.select("id", "group").distinct()
          .join(names, F.col("id") == F.col("name")).select("vid", "group"))
     centre = m.groupBy("group").agg(F.min("vid").alias("c"))
-    # Edges are kept oriented from the larger vertex number `a` to the smaller `b`.
-    edges = (m.join(centre, "group").filter(F.col("vid") != F.col("c"))
-             .select(F.col("vid").alias("a"), F.col("c").alias("b")).distinct()
-             .checkpoint(eager=True))
-    n_parts = _parts(edges.count())
-    for _ in range(max_iter):
-        # Large star: each vertex u with its smallest neighbour-or-self m(u); every larger
-        # neighbour v of u is re-linked to m(u).
-        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-            edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("mu"))
-        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
-                 .select(F.col("v").alias("a"), F.col("mu").alias("b")).distinct())
-        # Small star: each vertex a with its smaller neighbours N(a) and their minimum m;
-        # a and every member of N(a) are re-linked to m.
-        low2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(low2, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(low2.select("a", F.col("m").alias("b")))
-                 .filter(F.col("a") != F.col("b")).distinct())
-        edges = _spread(small, n_parts, "a").checkpoint(eager=True)
-        # Done when no edge ends at a vertex that itself points further (all stars).
-        inner = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
-        if inner.limit(1).count() == 0:
-            break
-    labels = (names.select("vid").join(edges.select(F.col("a").alias("vid"), F.col("b").alias("label")),
-                                       "vid", "left")
-              .select("vid", F.coalesce("label", "vid").alias("label")))
-    named = labels.join(names, "vid")
+    roots = merge_stars(m.join(centre, "group").select(F.col("vid").alias("a"), F.col("c").alias("b")))
+    named = names.join(roots, F.col("vid") == F.col("vertex"), "left").select(
+        "name", F.coalesce("root", "vid").alias("label"))
     comps = named.groupBy("label").agg(F.min("name").alias("component"),
                                        F.count(F.lit(1)).alias("size"))
     return named.join(comps, "label").select(F.col("name").alias("id"), "component", "size")
