@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, exact_dedup, simhash, source_mixing, token_shards, warc
+from pitwall.llm import bpe, exact_dedup, quality, simhash, source_mixing, token_shards, warc
+from pitwall.llm import personal_data as pii
 from pitwall.llm.text import word_count
 from pitwall.session import new_work_dir
 
@@ -74,3 +75,24 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(table(spark, root, "documents"), shingle_words=4, max_bits=4)
     return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with the co-trained quality classifiers."""
+    scored = quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"))
+    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data and credentials in every document."""
+    found = pii.find_personal_data(table(spark, root, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, pii.KINDS),
+        F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
