@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, exact_dedup, quality, simhash, source_mixing, token_shards, warc
+from pitwall.llm import bpe, exact_dedup, nearest, quality, simhash, source_mixing, token_shards, warc
 from pitwall.llm import personal_data as pii
+from pitwall.llm import repeated_passages as passages
 from pitwall.llm.text import word_count
 from pitwall.session import new_work_dir
 
@@ -96,3 +97,15 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *map(count, pii.KINDS),
         F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    found = nearest.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages of 20 words or more that occurred earlier."""
+    left = passages.remove_repeats(table(spark, root, "documents"), window=20)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
