@@ -15,6 +15,7 @@ there, so neither very common passages nor large groups of copies load a single
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +39,16 @@ def powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     return known[base]
 
 
+@cache
+def inverse(base: int) -> int:
+    return pow(base, -1, 1 << 64)
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A hash of values[start:end] for every start and end, the same wherever the values lie."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers(base, len(values))[:len(values)], out=sums[1:])
-    back = powers(pow(base, -1, 1 << 64), len(values) + 1)
+    back = powers(inverse(base), len(values) + 1)
     return scramble((sums[ends] - sums[starts]) * back[starts])
 
 
@@ -54,11 +60,23 @@ def word_hashes(text: str) -> np.ndarray:
     return range_hashes(data.astype(np.uint64) + np.uint64(1), turns[::2], turns[1::2], 0x9E3779B97F4A7C15)
 
 
-def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Two hashes of 64 bits for every window of `size` words, as rows."""
-    first = np.arange(max(0, len(words) - size + 1))
-    return np.stack([range_hashes(words, first, first + size, base)
-                     for base in (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)], axis=1)
+def window_hashes(words: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """Two hashes of 64 bits for every window of `size` words, as rows, or only for those
+    that begin at `starts`."""
+    if starts is None:
+        starts = np.arange(max(0, len(words) - size + 1))
+    out = np.empty((len(starts), 2), dtype=np.uint64)
+    if len(starts):
+        for i, base in enumerate((0xD1342543DE82EF95, 0xAF251AF3B0F025B5)):
+            out[:, i] = range_hashes(words, starts, starts + size, base)
+    return out
+
+
+def anchor_starts(n_words: int, size: int) -> np.ndarray:
+    """Cover positions at which an anchor of `size` words begins."""
+    periods = np.arange(0, max(0, n_words - size + 1), PERIOD)
+    starts = (periods[:, None] + COVER).ravel()
+    return starts[:np.searchsorted(starts, n_words - size + 1)]
 
 
 def pack(block: int, hashes: np.ndarray, width: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
@@ -144,12 +162,13 @@ def is_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each hash pair is among the known ones."""
     if not len(known) or not len(hashes):
         return np.zeros(len(hashes), dtype=bool)
-    pair = np.dtype([("a", np.uint64), ("b", np.uint64)])
-    known = known[np.argsort(known[:, 0], kind="stable")]
-    maybe = np.flatnonzero(np.isin(hashes[:, 0], known[:, 0]))
+    known = known[np.lexsort((known[:, 1], known[:, 0]))]
+    first = np.ones(len(known), dtype=bool)
+    first[1:] = known[1:, 0] != known[:-1, 0]
+    at = np.searchsorted(known[:, 0], hashes[:, 0])
     found = np.zeros(len(hashes), dtype=bool)
-    found[maybe] = np.isin(np.ascontiguousarray(hashes[maybe]).view(pair).ravel(),
-                           np.ascontiguousarray(known).view(pair).ravel())
+    for step in range(np.diff(np.append(np.flatnonzero(first), len(known))).max()):
+        found |= (known[np.minimum(at + step, len(known) - 1)] == hashes).all(axis=1)
     return found
 
 
@@ -176,8 +195,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             found: dict[int, list] = {}
             for block, text in zip(batch.column("block").to_pylist(), batch.column("text").to_pylist()):
-                hashes = window_hashes(word_hashes(text), anchor)
-                found.setdefault(block, []).append(hashes[np.isin(np.arange(len(hashes)) % PERIOD, COVER)])
+                words = word_hashes(text)
+                found.setdefault(block, []).append(
+                    window_hashes(words, anchor, anchor_starts(len(words), anchor)))
             rows = []
             for block, parts in found.items():
                 _, first, count = np.unique(np.concatenate(parts)[:, 0], return_index=True, return_counts=True)
@@ -187,17 +207,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield rows_of(rows)
 
     def extend(block: int, known: np.ndarray, texts: list) -> Iterator[pa.RecordBatch]:
-        found = []
-        for _, text in texts:
+        found, known = [], np.unique(known[:, 0])
+        for _, text in texts if len(known) else []:
             words = word_hashes(text)
             if len(words) < window:
                 continue
-            short = window_hashes(words, anchor)
-            common = np.isin(short[:, 0] & np.uint64((1 << 48) - 1), known[:, 0])
-            common &= np.isin(np.arange(len(short)) % PERIOD, COVER)
-            before = np.concatenate([[0], np.cumsum(common)])
-            around = before[PERIOD:] > before[:-PERIOD]  # windows that hold a common anchor
-            found.append(window_hashes(words, window)[around])
+            starts = anchor_starts(len(words), anchor)
+            sent = window_hashes(words, anchor, starts)[:, 0] & np.uint64((1 << 48) - 1)
+            common = np.zeros(len(words) - anchor + 2, dtype=np.int64)
+            common[starts + 1] = known[np.searchsorted(known[:-1], sent)] == sent
+            before = np.cumsum(common)
+            around = np.flatnonzero(before[PERIOD:] > before[:-PERIOD])  # hold a common anchor
+            found.append(window_hashes(words, window, around))
         if found and len(hashes := np.concatenate(found)):
             _, first = np.unique(hashes[:, 0], return_index=True)
             yield rows_of(list(pack(block, hashes[first], 10, buckets)))
@@ -217,7 +238,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             at += len(own)
             change = np.zeros(len(words) + 1, dtype=np.int64)
             change[starts] += 1
-            np.subtract.at(change, starts + window, 1)
+            change[starts + window] -= 1
             stays = np.cumsum(change)[:-1] == 0
             kept = words if stays.all() else [w for w, stay in zip(words, stays.tolist()) if stay]
             out.append((key, len(words), len(words) - len(kept), b" ".join(kept).decode()))
