@@ -190,8 +190,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids",
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             texts = codec(spec).decode(lists.flatten().to_numpy(zero_copy_only=False), ends)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*encoded.columns, text_col])
+                                             names)
 
+    names = [*encoded.columns, text_col]
     return encoded.mapInArrow(convert, _schema(encoded, {text_col: "string"}))
 
 
