@@ -29,4 +29,4 @@ def full_name(given: Column | str, family: Column | str) -> Column:
 
 def digits_only(c: Column | str) -> Column:
     """TRUE when the text is one or more ASCII digits; FALSE otherwise, NULL included."""
-    return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))

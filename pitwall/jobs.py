@@ -34,12 +34,14 @@ from pitwall.session import new_work_dir
 def silver_race_results(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned race results: one latest landed version per (season, round, constructor,
     driver)."""
-    return silver.silver_results(_with_lineage(landing(spark, root, "race_results")))
+    return refresh.clean_once(spark, _with_lineage(landing(spark, root, "race_results")), "results",
+                              silver.silver_results)
 
 
 def silver_sprint_results(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sprint results, cleaned exactly as race results are."""
-    return silver.silver_results(_with_lineage(landing(spark, root, "sprint_results")))
+    return refresh.clean_once(spark, _with_lineage(landing(spark, root, "sprint_results")), "sprints",
+                              silver.silver_results)
 
 
 def silver_race_results_legacy_key(spark: SparkSession, root: str) -> DataFrame:
@@ -56,19 +58,19 @@ def _with_lineage(df: DataFrame) -> DataFrame:
 
 
 def dim_races(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.dim_races(spark, root)
+    return refresh.save_table(inputs.dim_races(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_races")
 
 
 def dim_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.dim_drivers(spark, root)
+    return refresh.save_table(inputs.dim_drivers(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_drivers")
 
 
 def dim_constructors(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.dim_constructors(spark, root)
+    return refresh.save_table(inputs.dim_constructors(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_constructors")
 
 
 def fact_season_results(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.fact_season_results(spark, root)
+    return refresh.save_table(inputs.fact_season_results(spark, root), f"{refresh.new_layer(spark, 'gold')}.fact_season_results")
 
 
 # Spot queries ---------------------------------------------------------------------------
@@ -253,9 +255,11 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def results_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantined race-result rows with the rules they break."""
-    _, broken = quality.validate_results(landing(spark, root, "race_results"))
-    return broken
+    """Split race results into a validated and a quarantine table; return the latter, rows
+    with the rules they break."""
+    path = new_work_dir(spark, "validation")
+    quality.write_validation(landing(spark, root, "race_results"), f"{path}/validated", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     The rank that nodes without out-edges spread is the same for every node, so it only
     scales the fixed point. The loop therefore iterates x = 1/n + damping * P'x and divides
     by the sum at the end, which needs no value on the driver per step. Every step shrinks
-    the distance to the fixed point by `damping`, so the number of steps that brings it
-    below `tol` is known beforehand.
+    the distance to the fixed point by `damping` at least, so what the last steps moved
+    bounds it; the loop ends when that bound is below `tol`.
     """
     spark = nodes.sparkSession
     shared_dir(spark)  # checkpoints go to the shared folder
@@ -58,14 +58,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return spark.createDataFrame([], "id string, score double")
     base = names.select("vid", F.lit(1.0 / n).alias("base"))
     ranks = base.withColumnRenamed("base", "score")
-    for step in range(1, math.ceil(math.log(tol) / math.log(damping)) + 1):
-        inflow = (ranks.join(share, F.col("vid") == F.col("s"))
-                  .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac") * damping).alias("c")))
-        ranks = (base.select("vid", F.col("base").alias("c")).unionByName(inflow)
-                 .groupBy("vid").agg(F.sum("c").alias("score")))
-        if step % CHECKPOINT_EVERY == 0:
-            ranks = ranks.checkpoint(eager=True)
-    ranks = ranks.checkpoint(eager=True)
+    shrink = damping ** CHECKPOINT_EVERY
+    distance = math.inf
+    while distance >= tol:
+        before = ranks
+        for _ in range(CHECKPOINT_EVERY):
+            inflow = (ranks.join(share, F.col("vid") == F.col("s"))
+                      .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac") * damping).alias("c")))
+            ranks = (base.select("vid", F.col("base").alias("c")).unionByName(inflow)
+                     .groupBy("vid").agg(F.sum("c").alias("score")))
+        ranks = ranks.checkpoint(eager=True)
+        moved = (ranks.join(before.withColumnRenamed("score", "old"), "vid")
+                 .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+        distance = moved * shrink / (1 - shrink)
     total = ranks.agg(F.sum("score").alias("total"))
     return (ranks.crossJoin(F.broadcast(total)).join(names, "vid")
             .select(F.col("name").alias("id"), (F.col("score") / F.col("total")).alias("score")))

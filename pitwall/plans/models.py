@@ -68,9 +68,11 @@ def _fit_and_score(rows: DataFrame, label: str, feature_cols: list[str], model_p
     score = rows.filter(F.col("season").between(*SCORE_SEASONS))
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=25,
+    lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=10_000, tol=1e-6,
                             regParam=1e-4, probabilityCol="_prob")
     model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("_label", F.col(label).cast("double")))
+    if model.stages[-1].summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError("the fit did not converge")
     model.write().overwrite().save(model_path)
     loaded = PipelineModel.load(model_path)
     scored = loaded.transform(score)
@@ -81,7 +83,7 @@ def podium_probability_model(results: DataFrame, model_path: str) -> DataFrame:
     """Probability of a podium finish for each result of seasons 2016-2025."""
     rows = results.filter(F.col("grid").isNotNull()).select(
         "season", "round", "constructor_id", "driver_id", "grid",
-        F.col("finish_position_text").isin("1", "2", "3").alias("is_podium"))
+        F.coalesce(F.col("finish_position_text").isin("1", "2", "3"), F.lit(False)).alias("is_podium"))
     feats = _features(rows, "is_podium").na.fill(0.0, ["driver_prior_rate", "driver_prior_starts",
                                                       "team_prior_rate", "team_prior_starts"])
     cols = ["f_grid", "f_inv_grid", "f_pitlane", "f_log_grid", "f_round", "driver_prior_rate",
@@ -96,7 +98,7 @@ def retirement_risk_model(results: DataFrame, races: DataFrame, model_path: str)
     earlier seasons as well."""
     rows = results.select(
         "season", "round", "constructor_id", "driver_id", "grid",
-        (F.col("finish_position_text") == "R").alias("retired"))
+        F.coalesce(F.col("finish_position_text") == "R", F.lit(False)).alias("retired"))
     calendar = races.filter(F.col("season").isNotNull()).select("season", "round", "circuit_id")
     rows = rows.join(maybe_broadcast(calendar), ["season", "round"], "left") \
         .withColumn("circuit_id", F.coalesce("circuit_id", F.lit("")))

@@ -3,18 +3,20 @@ landed results, the season-partitioned export of the fact table and the lookup r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from pitwall.plans import bronze, gold, silver
+from pitwall.session import new_work_dir
 from pitwall.sources.schemas import NATIONALITY_REGION_DDL
 from pitwall.sources.tables import (
     create_layers,
     create_or_replace_table,
-    insert_values,
     layer_db,
     overwrite_table,
     row_counts,
@@ -32,11 +34,6 @@ def rebuild_lookup(spark: SparkSession, name: str, pairs: DataFrame) -> DataFram
     return spark.table(name)
 
 
-def insert_lookup_values(spark: SparkSession, name: str, rows: Sequence[tuple[str, str]]) -> None:
-    """Append literal (nationality, continent) pairs to the lookup."""
-    insert_values(spark, name, rows)
-
-
 SILVER_KEYS = {
     "circuits": ["circuitId"], "races": ["season", "round"], "constructors": ["constructorId"],
     "drivers": ["driverId"], "results": list(silver.RESULT_GRAIN),
@@ -58,7 +55,7 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse: str, prefix:
     """
     create_layers(spark, warehouse, prefix)
     b, s, g = (layer_db(prefix, x) for x in ("bronze", "silver", "gold"))
-    stamp = F.current_timestamp()
+    stamp = F.lit(datetime.now(timezone.utc))  # one ingestion time for the run
     written = []
 
     def put(df: DataFrame, db: str, table: str, replace_schema: bool = False) -> str:
@@ -99,6 +96,36 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse: str, prefix:
             .join(F.broadcast(names), "full_name").select("table_name", "row_count"))
 
 
+def save_table(rows: DataFrame, name: str) -> DataFrame:
+    """Overwrite table `name` with `rows` and return it read back."""
+    overwrite_table(rows, name)
+    return rows.sparkSession.table(name)
+
+
+def clean_table(bronze_rows: DataFrame, clean: Callable[[DataFrame], DataFrame], name: str,
+                keys: Sequence[str]) -> DataFrame:
+    """Run one cleaning job: overwrite the silver table `name` with the cleaned rows, report
+    NULL keys and whole-row duplicates before and after in the table `<name>_cleaning_report`,
+    and return the silver table read back."""
+    cleaned = save_table(clean(bronze_rows), name)
+    overwrite_table(silver.cleaning_report(name, bronze_rows, cleaned, keys), f"{name}_cleaning_report")
+    return cleaned
+
+
+def new_layer(spark: SparkSession, layer: str) -> str:
+    """The database of one layer of a fresh set of layers below the shared folder."""
+    prefix = f"pitwall_{uuid.uuid4().hex[:8]}"
+    create_layers(spark, new_work_dir(spark, "warehouse"), prefix)
+    return layer_db(prefix, layer)
+
+
+def clean_once(spark: SparkSession, bronze: DataFrame, table: str,
+               clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One cleaning job into a fresh silver layer."""
+    return clean_table(bronze, clean, f"{new_layer(spark, 'silver')}.{table}",
+                               SILVER_KEYS[table])
+
+
 def _silver_from_bronze(bronze_results: DataFrame) -> DataFrame:
     """Silver results from a bronze table (whose file_name is the landing file's name)."""
     return silver.silver_results(bronze_results)
@@ -110,11 +137,6 @@ MERGE_COLUMNS = silver.SILVER_RESULT_COLUMNS + ["time_stamp", "file_path", "file
                                                 "landed_at"]
 
 
-def _versions(df: DataFrame) -> DataFrame:
-    """Silver rows with landed_at kept, so stored and arriving versions can be compared."""
-    return df.select(*MERGE_COLUMNS)
-
-
 def merge_results(spark: SparkSession, batch: DataFrame, table_path: str,
                   staging_path: str) -> None:
     """Merge raw result rows (landing fields, file_name, landed_at, plus optional lineage)
@@ -125,17 +147,22 @@ def merge_results(spark: SparkSession, batch: DataFrame, table_path: str,
     batch's rows compete under the silver survivor rule, the same rule that cleans a
     full table, so the outcome does not depend on how the landings were split into
     batches, and merging a batch twice changes nothing. The merged seasons are first
-    written to `staging_path`, so the table is never read and rewritten in one job.
+    written to `staging_path`, so the table is never read and rewritten in one job. If a
+    replayed batch finds them complete there, only the final write is repeated: the run
+    before may have stopped between removing a season and writing it.
     """
+    if _complete(spark, staging_path):
+        _replace_seasons(spark, staging_path, table_path)
+        return
     if "time_stamp" not in batch.columns:
         batch = batch.withColumn("time_stamp", F.current_timestamp())
     if "file_path" not in batch.columns:
         batch = batch.withColumn("file_path", F.lit(None).cast("string"))
-    arriving = silver.current_results(batch, keep_landed_at=True)
+    arriving = silver.current_results(batch, keep_landed_at=True).select(*MERGE_COLUMNS).persist()
     seasons = [r[0] for r in arriving.select("season").distinct().collect()]
     if not seasons:
+        arriving.unpersist()
         return
-    arriving = _versions(arriving)
     try:
         stored = (spark.read.parquet(table_path).filter(F.col("season").isin(seasons))
                   .select(*MERGE_COLUMNS))
@@ -145,7 +172,18 @@ def merge_results(spark: SparkSession, batch: DataFrame, table_path: str,
         stored = None  # first merge: the table does not exist yet
     both = arriving if stored is None else stored.unionByName(arriving)
     merged = silver.current_results(_as_landing(both), keep_landed_at=True).select(*MERGE_COLUMNS)
-    merged.write.mode("overwrite").partitionBy("season").parquet(staging_path)
+    merged.hint("rebalance", "season").write.mode("overwrite").partitionBy("season").parquet(staging_path)
+    arriving.unpersist()
+    _replace_seasons(spark, staging_path, table_path)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` was finished."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
+def _replace_seasons(spark: SparkSession, staging_path: str, table_path: str) -> None:
     staged = spark.read.parquet(staging_path).select(*MERGE_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("season").parquet(table_path))
@@ -187,7 +225,7 @@ def export_by_season(fact: DataFrame, out_dir: str) -> None:
     """Write the fact table below `out_dir`, one sub-folder per season (NULL season in its
     own), replacing any earlier export. Readers filtering on season touch only that
     season's sub-folder."""
-    fact.write.mode("overwrite").partitionBy("season").parquet(out_dir)
+    fact.hint("rebalance", "season").write.mode("overwrite").partitionBy("season").parquet(out_dir)
 
 
 def read_export(spark: SparkSession, out_dir: str, season: int | None = None) -> DataFrame:

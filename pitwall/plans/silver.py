@@ -125,17 +125,6 @@ def silver_results(bronze: DataFrame, keys: Sequence[str] = RESULT_GRAIN) -> Dat
     return current_results(bronze, keys)
 
 
-def null_key_report(bronze: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows the cleaning step reports for a NULL key part."""
-    return null_key_rows(bronze, keys)
-
-
-def duplicate_report(df: DataFrame) -> DataFrame:
-    """Whole-row duplicates, audit columns included, as reported before and after
-    de-duplication."""
-    return duplicate_rows(df)
-
-
 def cleaning_report(table: str, bronze: DataFrame, cleaned: DataFrame,
                     keys: Sequence[str]) -> DataFrame:
     """One row per cleaning run: rows with a NULL key part, and whole-row duplicate groups

@@ -60,6 +60,12 @@ def ingestion_time() -> Column:
     return F.current_timestamp()
 
 
+def base_name(path: Column) -> Column:
+    """Name of the file at a URL-encoded path, as it appears on storage. A plus sign stands
+    for itself in paths, not for a space."""
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def add_audit_columns(df: DataFrame, time_stamp: Column | None = None,
                       with_modified: bool = False) -> DataFrame:
     """Append time_stamp, file_path and file_name (and file_modified) from the scan's
@@ -71,7 +77,7 @@ def add_audit_columns(df: DataFrame, time_stamp: Column | None = None,
     cols = {
         "time_stamp": time_stamp if time_stamp is not None else ingestion_time(),
         "file_path": path,
-        "file_name": F.url_decode(F.element_at(F.split(path, "/"), -1)),
+        "file_name": base_name(path),
     }
     if with_modified:
         cols["file_modified"] = F.col("_metadata.file_modification_time")

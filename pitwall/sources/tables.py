@@ -3,8 +3,8 @@
 Without a transactional table format, a plain Parquet `saveAsTable` overwrite both accepts
 a changed schema silently and loses the old table if the write dies midway. The sink here
 checks the schema first, writes the new rows to a staging table, and only then swaps the
-staging table in (drop old, rename staging). The swap is two catalog operations: short,
-but not atomic.
+staging table in: the old table is renamed aside, the new one renamed in, and the old one
+dropped last. If the second step fails, the old table gets its name back.
 """
 
 from __future__ import annotations
@@ -38,10 +38,6 @@ def create_layers(spark: SparkSession, root: str, prefix: str) -> list[str]:
     return [layer_db(prefix, layer) for layer in LAYERS if layer_db(prefix, layer) in existing]
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -59,6 +55,10 @@ def _split(name: str) -> tuple[str | None, str]:
     return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
 
 
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+
+
 def overwrite_table(df: DataFrame, name: str, replace_schema: bool = False,
                     partition_by: Sequence[str] | None = None,
                     fmt: str = "parquet") -> None:
@@ -88,9 +88,17 @@ def overwrite_table(df: DataFrame, name: str, replace_schema: bool = False,
         if table_exists(spark, staging_name):
             spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
         raise
-    if exists:
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {staging_name} RENAME TO {name}")
+    if not exists:
+        rename_table(spark, staging_name, name)
+        return
+    old_name = staging_name.replace("__staging_", "__old_")
+    rename_table(spark, name, old_name)
+    try:
+        rename_table(spark, staging_name, name)
+    except Exception:
+        rename_table(spark, old_name, name)
+        raise
+    spark.sql(f"DROP TABLE {old_name}")
 
 
 def overwrite_table_schema(df: DataFrame, name: str, **kwargs) -> None:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions import utc_date
 from pitwall.plans import refresh, standings
+from pitwall.sources.files import base_name
 from pitwall.sources.schemas import RESULTS, SPRINTS, LandingSource
 
 # Timestamp layout of a landed_at field carried inside landing files.
@@ -54,7 +55,7 @@ def watch(spark: SparkSession, source: LandingSource, folder: str,
     df = df.withColumns({
         "time_stamp": F.current_timestamp(),
         "file_path": path,
-        "file_name": F.url_decode(F.element_at(F.split(path, "/"), -1)),
+        "file_name": base_name(path),
         "file_modified": modified,
     })
     if not with_landed_at:
@@ -94,38 +95,36 @@ def run_upsert(spark: SparkSession, landing: str, table_path: str, checkpoint: s
 
 def run_live_standings(spark: SparkSession, results_landing: str, sprints_landing: str,
                        state_root: str, trigger_seconds: int | None = None
-                       ) -> list[StreamingQuery]:
+                       ) -> StreamingQuery:
     """Keep drivers' standings current while race and sprint files land.
 
-    Each stream merges its batches into its own current-results table (latest version per
-    key), then recomputes the standings of the seasons the batch touched from both
-    current tables and replaces those seasons' partitions of the standings table. A
+    One stream reads both folders, so only one batch at a time writes the standings. It
+    merges race and sprint rows into a current-results table each (latest version per key),
+    then recomputes the standings of the seasons the batch touched from both current tables
+    and replaces those seasons' partitions of the standings table. A
     correction therefore replaces the earlier version's points, and a restart resumes
-    from the checkpoints without counting any file twice.
+    from the checkpoint without counting any file twice.
     """
     root = state_root.rstrip("/")
     current = {"results": f"{root}/current_results", "sprints": f"{root}/current_sprints"}
     table = f"{root}/standings"
 
-    def handler(kind: str):
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            s = batch.sparkSession
-            refresh.merge_results(s, batch, current[kind], f"{root}/staging/{kind}/{batch_id}")
-            seasons = [r[0] for r in batch.filter(F.col("season").isNotNull())
-                       .select("season").distinct().collect()]
-            if seasons:
-                refresh_standings(s, current, table, seasons,
-                                  f"{root}/staging/standings/{kind}/{batch_id}")
-        return merge
-
-    queries = []
-    for kind, source, folder in (("results", RESULTS, results_landing),
-                                 ("sprints", SPRINTS, sprints_landing)):
-        writer = (watch(spark, source, folder, with_landed_at=True).writeStream
-                  .foreachBatch(handler(kind))
-                  .option("checkpointLocation", f"{root}/checkpoints/{kind}"))
-        queries.append(_run(writer, trigger_seconds))
-    return queries
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        for kind, path in current.items():
+            refresh.merge_results(s, batch.filter(F.col("kind") == kind).drop("kind"), path,
+                                  f"{root}/staging/{kind}/{batch_id}")
+        seasons = [r[0] for r in batch.filter(F.col("season").isNotNull())
+                   .select("season").distinct().collect()]
+        if seasons:
+            refresh_standings(s, current, table, seasons, f"{root}/staging/standings/{batch_id}")
+
+    sources = [watch(spark, source, folder, with_landed_at=True).withColumn("kind", F.lit(kind))
+               for kind, source, folder in (("results", RESULTS, results_landing),
+                                            ("sprints", SPRINTS, sprints_landing))]
+    writer = (sources[0].unionByName(sources[1]).writeStream.foreachBatch(merge)
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    return _run(writer, trigger_seconds)
 
 
 _CURRENT_DDL = (

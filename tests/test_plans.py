@@ -8,6 +8,7 @@ import inspect
 import pytest
 
 from pitwall import jobs
+from pitwall.plans import inputs
 
 
 def _plan(df) -> str:
@@ -23,11 +24,11 @@ def test_null_key_filter_and_pruning_reach_scan(spark, small):
 
 
 def test_lookup_is_broadcast(spark, small):
-    assert "BroadcastHashJoin" in _plan(jobs.dim_drivers(spark, small))
+    assert "BroadcastHashJoin" in _plan(inputs.dim_drivers(spark, small))
 
 
 def test_fact_union_adds_no_shuffle_beyond_dedup(spark, small):
-    plan = _plan(jobs.fact_season_results(spark, small))
+    plan = _plan(inputs.fact_season_results(spark, small))
     # One exchange per input: the de-duplication shuffle of race and of sprint results.
     assert plan.count("Exchange hashpartitioning") == 2
 
@@ -40,8 +41,13 @@ PYTHON_FREE = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                              "nationality_region_lookup")]
 
 
-@pytest.mark.parametrize("name", PYTHON_FREE)
-def test_no_python_in_plan(spark, small, name):
-    plan = _plan(getattr(jobs, name)(spark, small))
+# The jobs of these tables return them read back; their rows come from these plans.
+TABLE_ROWS = [inputs.current_race_results, inputs.current_sprint_results, inputs.dim_races,
+              inputs.dim_drivers, inputs.dim_constructors, inputs.fact_season_results]
+
+
+@pytest.mark.parametrize("query", [getattr(jobs, n) for n in PYTHON_FREE] + TABLE_ROWS)
+def test_no_python_in_plan(spark, small, query):
+    plan = _plan(query(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
