@@ -58,9 +58,9 @@ def indexed_token_shards(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to binary shards and read them through the index."""
     path = new_work_dir(spark, "token-shards")
     token_shards.write_shards(table(spark, root, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=1)
-    return token_shards.read_shards(spark, path).select(
-        F.col("key").alias("doc_id"), "start", "n_ids", F.crc32("ids").alias("ids_crc32")) \
-        .withColumnRenamed("n_ids", "n_tokens")
+    rows = token_shards.read_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_shards.add_starts(rows, path).select(
+        F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

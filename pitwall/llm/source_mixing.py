@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall.session import shared_dir
 
 # Documents in one block of a running total. A block is sorted in one task.
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 
 def running_total(df: DataFrame, group: Sequence[str], block: str, order: Sequence[str],

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pitwall.llm.arrow import small_pieces
 from pitwall.llm.bpe import broadcast_file
 from pitwall.llm.files import read_files, write_records
-from pitwall.session import shared_dir
 
 MAGIC = b"IDBLOCK1"
 SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("first", "<u8")])
@@ -199,13 +198,13 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
 
 def read_shards(spark: SparkSession, path: str, keys: Sequence[int] | None = None) -> DataFrame:
-    """Documents of the shards below `path`: `key`, `start` (ids of all documents before it),
-    `n_ids`, `ids` (binary, little-endian unsigned 32-bit integers).
+    """Documents of the shards below `path`: `key`, `n_ids`, `ids` (binary, little-endian
+    unsigned 32-bit integers), and their place: `block` and `inside`, the ids before the
+    document in its block (see `add_starts`).
 
     keys: only these, each found through the blocks' hash index; a key that is not stored
     gives no row. By default every stored key is looked up.
     """
-    shared_dir(spark)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if keys is None else np.array(sorted(set(keys)), dtype=np.int64)
@@ -226,6 +225,15 @@ def read_shards(spark: SparkSession, path: str, keys: Sequence[int] | None = Non
                          pa.array(found["length"].astype(np.int64)), pa.array(ids, pa.binary())],
                         ["key", "block", "inside", "n_ids", "ids"])
 
+    return read_files(spark, path).mapInArrow(
+        look_up, "key long, block long, inside long, n_ids long, ids binary")
+
+
+def add_starts(rows: DataFrame, path: str) -> DataFrame:
+    """`rows` of `read_shards(path)` with `start`, the ids of all documents before each, in
+    place of `block` and `inside`. Drop long columns that are not needed before: the rows may
+    be shuffled."""
+
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
@@ -233,10 +241,8 @@ def read_shards(spark: SparkSession, path: str, keys: Sequence[int] | None = Non
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*sizes)],
                                                  ["block", "n"])
 
-    files = read_files(spark, path)
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (files.mapInArrow(totals, "block long, n long")  # one row per block of some MB
+    starts = (read_files(rows.sparkSession, path).mapInArrow(totals, "block long, n long")
               .select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    return (files.mapInArrow(look_up, "key long, block long, inside long, n_ids long, ids binary")
-            .join(starts, "block")
-            .select("key", (F.col("before") + F.col("inside")).alias("start"), "n_ids", "ids"))
+    return (rows.join(starts, "block")  # one row per block of some MB
+            .withColumn("start", F.col("before") + F.col("inside")).drop("block", "inside", "before"))

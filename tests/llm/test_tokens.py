@@ -28,7 +28,7 @@ def test_shards_keep_order_and_find_keys(spark, docs, texts):
     path, out = os.path.join(FOLDER, "word_bpe_49k.json"), new_work_dir(spark, "shards")
     library = Tokenizer.from_file(path)
     token_shards.write_shards(docs.union(docs), out, path, end_id=1)  # repeated keys are written once
-    rows = {r["key"]: r for r in token_shards.read_shards(spark, out).collect()}
+    rows = {r["key"]: r for r in token_shards.add_starts(token_shards.read_shards(spark, out), out).collect()}
     start = 0
     for key, text in sorted(texts.items()):
         ids = library.encode(text or "", add_special_tokens=False).ids + [1]
