@@ -23,6 +23,8 @@ STATE_CONF = {
     # One bounded block of native memory per executor for all its state partitions.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every state partition reserves some MB of disk for logs that stay small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
