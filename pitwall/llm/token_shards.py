@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from pitwall.llm.files import read_files, write_records
 MAGIC = b"IDBLOCK1"
 SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("first", "<u8")])
 # Words that a task remembers with their ids; beyond that it starts anew.
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 600_000
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -132,11 +133,12 @@ def blocks(content: bytes) -> Iterator[Block]:
 _words: dict[str, tuple] = {}
 
 
-def encode_texts(spec, texts: list[str], id_type: str) -> list[bytes]:
-    """Raw ids of each text, by the tokenizers library.
+def encode_texts(spec, texts: pa.Array, id_type: str) -> list[memoryview]:
+    """Raw ids of each text (no nulls), by the tokenizers library.
 
     The library's tokenizers for words never look across white space, so each distinct word
-    is encoded once and remembered.
+    is encoded once and remembered, without the comma or full stop that ends it and, if the
+    vocabulary ignores case, in lower case.
     """
     if spec.value not in _words:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -145,19 +147,36 @@ def encode_texts(spec, texts: list[str], id_type: str) -> list[bytes]:
         tokenizer = Tokenizer.from_str(spec.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        upper, lower = (tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa")
         _words.clear()
-        _words[spec.value] = tokenizer, {}
-    tokenizer, known = _words[spec.value]
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
+        _words[spec.value] = tokenizer, upper == lower, {}
+    tokenizer, ignores_case, known = _words[spec.value]
+
+    def parts(word: str) -> tuple[str, str]:
+        # Beyond Latin-1 a letter may turn into several characters, the last one no letter.
+        end = word[-1] if word.endswith((".", ",")) and word[-2:-1].isalpha() and word[-2] < "\u0100" else ""
+        stem = word[:-1] if end else word
+        return stem.lower() if ignores_case and stem.isascii() and stem.isalpha() else stem, end
+
+    split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    distinct = [parts(w) for w in words.dictionary.to_numpy(zero_copy_only=False)]
+    new = {p for pair in distinct for p in pair if p not in known}
     if len(known) + len(new) > CACHE_ENTRIES:
         known.clear()
-        new = list({w for words in split for w in words})
+        new = {p for pair in distinct for p in pair}
+    new = list(new)
     for i in range(0, len(new), 10_000):
         part = new[i:i + 10_000]
         for word, found in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
             known[word] = np.array(found.ids, dtype=id_type).tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    ids = pa.array([known[stem] + known[end] for stem, end in distinct], pa.large_binary()).take(words.indices)
+    # The taken ids lie end to end; a text's begin where those of its first word do.
+    _, offsets, data = ids.buffers()
+    lengths = pc.list_value_length(split).to_numpy()
+    ends = np.frombuffer(offsets, np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+    content = memoryview(data or b"")
+    return [content[i:j] for i, j in zip(ends, ends[1:])]
 
 
 def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
@@ -166,7 +185,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     order of the integer keys in `id_col`.
 
     vocabulary: path of a tokenizer file of the tokenizers library whose tokens never span
-    white space. `end_id` follows each document's ids. Null texts count as empty. Rows with a
+    white space, nor a letter and the comma or full stop after it. `end_id` follows each document's ids. Null texts count as empty. Rows with a
     null key are left out; of rows with the same key, the one with the smallest text is
     written. Ids take two bytes if the vocabulary allows, else four.
     """
@@ -186,7 +205,8 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                     rows[key] = text or ""
                 last = key
             if rows:
-                ids = [x + end for x in encode_texts(spec, list(rows.values()), id_type)]
+                texts = pa.array(rows.values(), pa.large_string())
+                ids = [b"".join([x, end]) for x in encode_texts(spec, texts, id_type)]
                 block = pack_block(np.array(list(rows), dtype=np.int64), ids, len(end))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
