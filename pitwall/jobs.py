@@ -16,6 +16,7 @@ from pitwall.operators import sketches
 from pitwall.operators.cleaning import drop_null_keys
 from pitwall.plans import (
     analytics,
+    history,
     inputs,
     models,
     network,
@@ -24,6 +25,7 @@ from pitwall.plans import (
     reports,
     silver,
     standings,
+    timing,
 )
 from pitwall.plans.inputs import landing
 from pitwall.session import new_work_dir
@@ -73,6 +75,30 @@ def fact_season_results(spark: SparkSession, root: str) -> DataFrame:
     return refresh.save_table(inputs.fact_season_results(spark, root), f"{refresh.new_layer(spark, 'gold')}.fact_season_results")
 
 
+def result_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Save every version of each result with the period in which it was current."""
+    versions = history.result_versions(landing(spark, root, "race_results"), landing(spark, root, "sprint_results"))
+    return refresh.save_table(versions, f"{refresh.new_layer(spark, 'silver')}.result_versions")
+
+
+# Timing ---------------------------------------------------------------------------------
+
+def lap_times(spark: SparkSession, root: str) -> DataFrame:
+    """Save lap times, sector times and top speeds of all cars' laps."""
+    laps = timing.lap_times(landing(spark, root, "telemetry"))
+    return refresh.save_table(laps, f"{refresh.new_layer(spark, 'silver')}.lap_times")
+
+
+def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    return timing.fastest_laps(timing.lap_times(landing(spark, root, "telemetry")))
+
+
+def race_strategy_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Stints between tyre changes, with length, pace and finishing position."""
+    telemetry = landing(spark, root, "telemetry")
+    return timing.tyre_stints(telemetry, timing.lap_times(telemetry), inputs.current_race_results(spark, root))
+
+
 # Spot queries ---------------------------------------------------------------------------
 
 def season_winners(spark: SparkSession, root: str, season: int = 2021) -> DataFrame:
@@ -111,6 +137,13 @@ def driver_standings(spark: SparkSession, root: str) -> DataFrame:
     return standings.driver_standings(*_current(spark, root))
 
 
+def championship_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How corrected results changed the drivers' championship."""
+    first = [silver.current_results(landing(spark, root, t), first_landing=True)
+             for t in ("race_results", "sprint_results")]
+    return standings.championship_corrections(standings.driver_standings(*first), driver_standings(spark, root))
+
+
 def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
     return standings.constructor_standings(*_current(spark, root))
 

@@ -93,16 +93,17 @@ def silver_drivers(bronze: DataFrame) -> DataFrame:
     return df.withColumn("nationality", title_case("nationality"))
 
 
-def result_survivor_order() -> list[Column]:
-    """Latest landing first, then greatest file name, then the landing fields ascending."""
-    return ([F.col("landed_at").desc_nulls_last(), F.col("file_name").desc_nulls_last()]
-            + asc_nulls_last(RESULT_FIELDS))
+def result_survivor_order(first_landing: bool = False) -> list[Column]:
+    """Latest (or first) landing first, then greatest file name, then the landing fields
+    ascending."""
+    landed = F.col("landed_at").asc_nulls_last() if first_landing else F.col("landed_at").desc_nulls_last()
+    return [landed, F.col("file_name").desc_nulls_last()] + asc_nulls_last(RESULT_FIELDS)
 
 
 def current_results(bronze: DataFrame, keys: Sequence[str] = RESULT_GRAIN,
-                    keep_landed_at: bool = False) -> DataFrame:
+                    keep_landed_at: bool = False, first_landing: bool = False) -> DataFrame:
     """Silver results: drop rows missing a key part, keep the latest landed version of each
-    key, rename to snake case and title-case the race name.
+    key (or the first one), rename to snake case and title-case the race name.
 
     Works for race and sprint results alike (sprint fields are selected by name). The
     landing time is `landed_at`, or for a bronze table read from landing files, the
@@ -112,7 +113,7 @@ def current_results(bronze: DataFrame, keys: Sequence[str] = RESULT_GRAIN,
     if "landed_at" not in bronze.columns and "file_modified" in bronze.columns:
         bronze = bronze.withColumn("landed_at", F.col("file_modified"))
     df = drop_null_keys(bronze, RESULT_KEY)
-    df = dedup_by_key(df, list(keys), result_survivor_order())
+    df = dedup_by_key(df, list(keys), result_survivor_order(first_landing))
     extra = ["landed_at"] if keep_landed_at else []
     audit = [c for c in ("time_stamp", "file_path") if c in df.columns] + ["file_name"]
     df = df.select(*RESULT_FIELDS[:-1], *audit, *extra)

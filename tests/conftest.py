@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 LANDING = ("circuits", "races", "constructors", "drivers", "race_results", "sprint_results",
-           "nationality_region")
+           "nationality_region", "telemetry")
 
 
 def data_dir(scale: str) -> str:

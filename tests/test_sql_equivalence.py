@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import analytics, gold, quality, reports, silver, standings
+from pitwall.plans import analytics, gold, quality, reports, silver, standings, timing
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = {
@@ -35,6 +35,8 @@ CASES = {
     "points_by_continent": (jobs.points_by_continent, standings.POINTS_BY_CONTINENT_SQL),
     "points_rollup": (jobs.points_rollup, standings.POINTS_ROLLUP_SQL),
     "season_summary": (jobs.season_summary, standings.SEASON_SUMMARY_SQL),
+    "lap_times": (jobs.lap_times, timing.LAP_TIMES_SQL),
+    "fastest_laps": (jobs.fastest_laps, timing.FASTEST_LAPS_SQL),
     "cleaning_report": (jobs.cleaning_report, silver.CLEANING_REPORT_SQL),
 }
 for _name in getattr(analytics, "EQUIVALENT_SQL", {}):
