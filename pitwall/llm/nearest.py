@@ -52,6 +52,8 @@ def build_graph(nodes: DataFrame, degree: int = 20, rounds: int = 4) -> DataFram
             near=[np.setdiff1d(draw.integers(0, n, degree), [node]).astype(np.int32) for node in rows["node"]])
 
     def improve(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        if found.empty:  # the block holds a single vector
+            return pd.DataFrame({"block": [], "node": [], "near": pd.Series(dtype=object)})
         vectors = matrix(rows)
         return found[["block", "node"]].assign(
             near=[closest(vectors, node, others, degree) for node, others in zip(found["node"], found["others"])])
@@ -132,8 +134,10 @@ def nearest(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector
     parts = max(1, -(-asked.count() // block_rows))
     asked_blocks = asked.select("query", F.col("vector").alias("asked"), F.pmod(F.xxhash64("query"), F.lit(parts)).alias("part"),
                                 F.explode(numbers(blocks)).alias("block"))
-    searched = (nodes.join(graph, ["block", "node"]).select(
-        "block", "node", "vector", "near", F.explode(numbers(parts)).alias("part")))
+    # A vector alone in its block has no neighbours and no row in the graph.
+    near = F.coalesce("near", F.array().cast("array<int>")).alias("near")
+    searched = (nodes.join(graph, ["block", "node"], "left").select(
+        "block", "node", "vector", near, F.explode(numbers(parts)).alias("part")))
 
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or queries.empty:

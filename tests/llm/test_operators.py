@@ -108,3 +108,11 @@ def test_nearest_neighbours_reach_recall(spark):
         hits += len({j for _, j in own} & set(np.lexsort((np.arange(1500), -scores))[:10].tolist()))
     assert hits / 750 >= 0.9 and len(found) == 750
     assert [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == list(range(700, 710))
+
+
+def test_copies_of_one_vector_are_neighbours(spark):
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(30)], "vec_id long, embedding array<float>")
+    found = nearest.nearest(df, F.col("vec_id") % 10 == 0, k=5).collect()
+    assert {(r["query_id"], r["rank"], r["id"], r["score"]) for r in found} == {
+        (q, rank, i, 5.0) for q in (0, 10, 20)
+        for rank, i in enumerate([i for i in range(30) if i != q][:5], 1)}
