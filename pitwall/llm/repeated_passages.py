@@ -7,7 +7,7 @@ short anchors are hashed, at positions whose number modulo 13 lies in the differ
 always share an anchor of 8 words at the same place inside. Only windows around anchors that
 occur twice are then extended to their full length and compared.
 
-Documents are handled in blocks of neighbouring ids. Hashes travel as packed arrays, one for
+Documents are handled in blocks of neighbouring ids, cut by their number. Hashes travel as packed arrays, one for
 each block and bucket, and a hash travels at most twice from a block however often it occurs
 there, so neither very common passages nor large groups of copies load a single task.
 """
@@ -18,18 +18,49 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.token_shards import scramble
+from pitwall.session import shared_dir
 
 PERIOD = 13
 COVER = np.array([0, 1, 3, 9])
-BLOCK_DOCS = 1_000
+BLOCK_DOCS = 1_000  # documents in a block, at most
+SORT_BLOCKS = 50  # blocks whose ids are sorted in one task
 HASHES = "bucket int, block long, hashes binary"
 
 
+def block_starts(ids: DataFrame, block_docs: int = BLOCK_DOCS) -> np.ndarray:
+    """The smallest id of every block, ascending. ids: one column of unique integers, however
+    unevenly spaced. Blocks hold at most `block_docs` ids; the last of each sorted part may
+    hold fewer."""
+
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        skip = 0
+        for batch in batches:
+            yield batch.take(pa.array(range(skip, batch.num_rows, block_docs), pa.int64()))
+            skip = (skip - batch.num_rows) % block_docs
+
+    shared_dir(ids.sparkSession)
+    ids = ids.select(F.col(ids.columns[0]).cast("long").alias("id")).checkpoint(eager=True)
+    parts = ids.count() // (SORT_BLOCKS * block_docs) + 1
+    starts = ids.repartitionByRange(parts, "id").sortWithinPartitions("id").mapInArrow(every, "id long")
+    return np.sort(np.array([r["id"] for r in starts.collect()], dtype=np.int64))
+
+
+def block_of(id_: Column, starts: np.ndarray) -> Column:
+    """Number of the block that holds an id."""
+
+    @F.pandas_udf("long")
+    def number(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, ids.to_numpy(), side="right") - 1)
+
+    return number(id_)
+
+
 def powers(base: int, n: int, known: dict[int, np.ndarray] = {}) -> np.ndarray:
     """The first powers of an odd number modulo 2**64, at least n of them."""
     if len(known.get(base, ())) < n:
@@ -186,9 +217,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if anchor < 1:
         raise ValueError(f"a window has at least {PERIOD} words")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.agg(F.min(id_col), F.max(id_col), F.count(id_col)).first()
-    span = 1 if not ids[2] else max(1, (ids[1] - ids[0] + 1) * BLOCK_DOCS // ids[2])
-    texts = docs.select(F.floor(F.col(id_col) / F.lit(span)).cast("long").alias("block"),
+    starts = block_starts(docs.select(id_col))
+    texts = docs.select(block_of(F.col(id_col).cast("long"), starts).alias("block"),
                         F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

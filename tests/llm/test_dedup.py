@@ -107,3 +107,21 @@ def test_repeated_passages(docs, texts):
         expected[i] = (len(words), len(words) - len(kept), " ".join(kept))
     rows = repeated_passages.remove_repeats(docs).collect()
     assert {r["id"]: (r["n_words"], r["n_removed"], r["text"]) for r in rows} == expected
+
+
+def test_blocks_are_bounded_for_uneven_ids(spark):
+    ids = [*range(-50, 2950), *(p * 2**33 + n for p in range(1, 4) for n in range(700)), 10**12, 2**62, 2**62 + 1]
+    df = spark.createDataFrame([(i,) for i in ids], "doc_id long").repartition(5)
+    starts = repeated_passages.block_starts(df, 100)
+    blocks = df.select("doc_id", repeated_passages.block_of(F.col("doc_id"), starts).alias("block")).collect()
+    in_order = [r["block"] for r in sorted(blocks)]
+    assert in_order == sorted(in_order) and min(in_order) == 0
+    assert np.bincount(in_order).max() <= 100 and len(starts) <= len(ids) / 100 + 3
+
+
+def test_repeated_passages_of_uneven_ids(spark):
+    ids = [*range(2500), 10**12]
+    passage = " ".join(f"p{i}" for i in range(20))
+    df = spark.createDataFrame([(i, f"a{i} {passage}") for i in ids], "doc_id long, text string")
+    rows = repeated_passages.remove_repeats(df).collect()
+    assert {r["id"]: r["n_removed"] for r in rows} == {i: 20 if i else 0 for i in ids}
