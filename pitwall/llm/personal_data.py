@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and credentials found by weak supervision.
 
 Addresses, IP numbers, card and phone numbers follow fixed patterns. Credentials (passwords,
-tokens, keys) do not: any long run of letters and digits may be one. Three labelers look at
-each such run, a pattern, a gazetteer of names that credentials are assigned to, and the
+tokens, keys) do not: any long run of letters and digits may be one, and whatever is assigned
+to a name like "password". Three labelers look at each such run, a pattern, a gazetteer of names that credentials are assigned to, and the
 characters around it. None is reliable and no run is labelled by hand. Expectation
 maximisation estimates from their agreement over the whole corpus how far to trust each, and
 the resulting probabilities train a classifier on the runs' own features, which decides.
@@ -11,6 +11,7 @@ the resulting probabilities train a classifier on the runs' own features, which
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,9 @@ ASSIGNED_TO = re.compile(r"([A-Za-z][A-Za-z_-]*)[\"']?\s?[=:]\s?[\"']?\Z")
 # Names that credentials are commonly assigned to.
 CREDENTIAL_NAMES = {"password", "passwd", "pwd", "pass", "secret", "token", "key", "apikey",
                     "api_key", "api-key", "access_key", "secret_key", "auth", "bearer"}
+ASSIGNMENT = re.compile(r"[=:]\s?")
+# A value in quotes, or else up to a blank, a closing quote or the next name of a list.
+VALUE = re.compile(r"""\"([^"\n]+)\"|'([^'\n]+)'|["']?((?![=:>])(?:(?!["'](?!\w)|[&;,][A-Za-z_][\w-]*[=:])\S)+)""")
 SPAN = "struct<kind:string,first:int,last:int>"
 RUN_TYPE = "struct<first:int,last:int,votes:array<int>,features:array<double>>"
 
@@ -73,25 +77,45 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def assigned_values(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the values, of any length and characters, assigned to CREDENTIAL_NAMES."""
+    done = 0
+    for sign in ASSIGNMENT.finditer(text):
+        if sign.start() < done:
+            continue
+        name = ASSIGNED_TO.search(text[max(0, sign.end() - 40):sign.end()])
+        if name and name[1].lower() in CREDENTIAL_NAMES and (value := VALUE.match(text, sign.end())):
+            first, done = value.span(value.lastindex)
+            last = done if value.lastindex < 3 else first + len(value[3].rstrip(".,;:?)]}>"))
+            if first < last:
+                yield first, last
+
+
 def candidate_runs(text: str, taken: list[tuple[str, int, int]]) -> list[dict]:
-    """Runs that may be credentials, outside the spans already found, each with the votes of
+    """Runs and assigned values that may be credentials and are not found already, each with the votes of
     the labelers (1 credential, 0 not) and the features of the final classifier."""
     found = []
-    for m in RUN.finditer(text):
-        run, first, last = m[0], *m.span()
+    values = [v for v in assigned_values(text) if not any(a <= v[0] and v[1] <= b for _, a, b in taken)]
+    starts = [first for first, _ in values]
+    runs = [m.span() for m in RUN.finditer(text) if 0 < sum(c.isdigit() for c in m[0]) < len(m[0])
+            and not any(a < m.end() and m.start() < b for _, a, b in taken)
+            and not ((i := bisect_left(starts, m.end())) and values[i - 1][1] > m.start())]
+    for first, last in sorted(values + runs):
+        run = text[first:last]
         digits = sum(c.isdigit() for c in run)
-        if digits in (0, len(run)) or any(a < last and first < b for _, a, b in taken):
-            continue
         before = text[max(0, first - 40):first]
         name = ASSIGNED_TO.search(before)
+        known_name = bool(name) and name[1].lower() in CREDENTIAL_NAMES
+        assigned = before[-1:] in ("=", ":", "\"", "'") or before[-2:] in ("= ", ": ")
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(run, run[1:]))
         found.append({
             "first": first, "last": last,
             "votes": [int(len(run) >= 12 and changes >= 4),
-                      int(bool(name) and name[1].lower() in CREDENTIAL_NAMES),
-                      int(before[-1:] in ("=", ":", "\"", "'") or before[-2:] in ("= ", ": "))],
+                      int(known_name),
+                      int(assigned)],
             "features": [float(len(run)), digits / len(run), changes / len(run), len(set(run)) / len(run),
-                         float(before[-1:] in ("=", "\"")), float(bool(name))]})
+                         float(before[-1:] in ("=", "\"")), float(bool(name)), float(known_name),
+                         float(assigned)]})
     return found
 
 

@@ -116,3 +116,16 @@ def test_copies_of_one_vector_are_neighbours(spark):
     assert {(r["query_id"], r["rank"], r["id"], r["score"]) for r in found} == {
         (q, rank, i, 5.0) for q in (0, 10, 20)
         for rank, i in enumerate([i for i in range(30) if i != q][:5], 1)}
+
+
+def test_assigned_credentials_of_any_form(spark):
+    # Made up for the test: credentials, and runs that are none.
+    odd = {1: ("password: hunter2, then", "hunter2"), 2: ('secret = "opensesame"', "opensesame"),
+           3: ("pwd=Tr0ub4dor&3!x end", "Tr0ub4dor&3!x"), 4: ("?token=ab12&next=/home", "ab12")}
+    texts = {i: t for i, (t, _) in odd.items()} | {
+        i: f'token = "{i}f3a9c1e77b2d{i}" and wordwordword{i}' for i in range(10, 60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    found = {i: [texts[i][s["first"]:s["last"]] for s in spans] for i, spans in rows.items()}
+    assert {i: found[i] for i in odd} == {i: [value] for i, (_, value) in odd.items()}
+    assert found[20] == ["20f3a9c1e77b2d20"]
