@@ -57,6 +57,12 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             done = domain.end()
 
 
+def is_byte(digits: str) -> bool:
+    """Whether a number is at most 255. It may be longer than what int() accepts."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def luhn(digits: str) -> bool:
     """Whether the last digit is the right check digit."""
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -66,7 +72,7 @@ def luhn(digits: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, first, end) of the fixed patterns, in code points, by kind and position."""
     found = [("email", *span) for span in emails(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(is_byte, m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and luhn(digits):

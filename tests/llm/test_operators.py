@@ -129,3 +129,9 @@ def test_assigned_credentials_of_any_form(spark):
     found = {i: [texts[i][s["first"]:s["last"]] for s in spans] for i, spans in rows.items()}
     assert {i: found[i] for i in odd} == {i: [value] for i, (_, value) in odd.items()}
     assert found[20] == ["20f3a9c1e77b2d20"]
+
+
+def test_ip_numbers_with_very_long_parts():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"1.1.1.{'9' * 5000}") == []
+    assert personal_data.pattern_spans(f"0.1.255.{zeros}7") == [("ip", 0, 5009)]
