@@ -84,10 +84,15 @@ def run_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: s
 def run_upsert(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                staging_root: str, trigger_seconds: int | None = None) -> StreamingQuery:
     """Clean each arriving batch as the silver job does and merge it by key into the silver
-    results at `table_path`; a replayed batch merges to the same result."""
+    results at `table_path`; a replayed batch merges to the same result.
+
+    Batches are staged below `staging_root` by the id that the checkpoint gives the query: a
+    new checkpoint counts batches from 0 again, and these are no replays of earlier ones."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        refresh.merge_results(batch.sparkSession, batch, table_path,
-                              f"{staging_root.rstrip('/')}/batch={batch_id}")
+        s = batch.sparkSession
+        query_id = s.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        refresh.merge_results(s, batch, table_path,
+                              f"{staging_root.rstrip('/')}/query={query_id}/batch={batch_id}")
     writer = (watch(spark, RESULTS, landing, with_landed_at=True).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     return _run(writer, trigger_seconds)

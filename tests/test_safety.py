@@ -14,6 +14,7 @@ from pitwall.plans import refresh
 from pitwall.session import new_work_dir
 from pitwall.sources import tables
 from pitwall.sources.files import add_audit_columns, read_json_lines
+from pitwall.streaming import results
 
 
 def roots(spark, edges):
@@ -75,6 +76,17 @@ def test_replayed_merge_restores_a_lost_season(spark, small):
     assert before == after
 
 
+def test_new_checkpoint_merges_despite_old_staging(spark, small):
+    root = new_work_dir(spark, "upsert")
+    raw = spark.read.parquet(f"{small}/race_results.parquet").drop("file_name")
+    for run, season in enumerate((2020, 2021)):
+        raw.filter(f"season = {season}").write.mode("append").json(
+            f"{root}/landing", timestampFormat=results.LANDED_AT_FORMAT)
+        results.run_upsert(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint-{run}", f"{root}/staging")
+    merged = refresh.read_merged(spark, f"{root}/table")
+    assert {r["season"] for r in merged.select("season").distinct().collect()} == {2020, 2021}
+
+
 def test_file_names_keep_plus_blank_and_percent(spark):
     folder = new_work_dir(spark, "names")
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs
