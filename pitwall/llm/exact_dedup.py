@@ -44,7 +44,9 @@ def update_groups(spark: SparkSession, landed: str, state: str) -> DataFrame:
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     for key, value in STATE_CONF.items():
         session.conf.set(key, value)
-    groups = (session.readStream.schema(spark.read.parquet(landed).schema).parquet(landed)
+    # Deliveries may be copied with their old times: files of any age are taken.
+    groups = (session.readStream.schema(spark.read.parquet(landed).schema)
+              .option("maxFileAge", "36500d").parquet(landed)
               .groupBy("digest")
               .agg(F.max(F.struct("id", "content_file")).alias("stays"),
                    F.count(F.lit(1)).alias("group_size")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -45,6 +46,19 @@ def test_state_takes_later_deliveries(spark, docs):
         assert [(r["keep_id"], r["group_size"]) for r in found] == [(keep_id, size)]
 
 
+def test_state_takes_deliveries_with_old_times(spark, tmp_path):
+    landed = tmp_path / "landed"
+    for i in (1, 2):
+        known = set(landed.glob("*.parquet"))
+        spark.createDataFrame([(i, b"a", "f")], "id long, digest binary, content_file string") \
+            .coalesce(1).write.mode("append").parquet(str(landed))
+        if i == 2:
+            for path in set(landed.glob("*.parquet")) - known:
+                os.utime(path, (1_500_000_000, 1_500_000_000))
+        found = exact_dedup.update_groups(spark, str(landed), str(tmp_path / "state")).collect()
+        assert [(r["keep_id"], r["group_size"]) for r in found] == [(i, i)]
+
+
 def test_drop_copies_keeps_columns(docs, texts):
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
