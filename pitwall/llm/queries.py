@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import bpe, exact_dedup, nearest, quality, simhash, source_mixing, token_shards, warc
+from pitwall.llm import (
+    bpe,
+    exact_dedup,
+    filter_audit,
+    nearest,
+    quality,
+    simhash,
+    source_mixing,
+    token_shards,
+    warc,
+)
 from pitwall.llm import personal_data as pii
 from pitwall.llm import repeated_passages as passages
 from pitwall.llm.text import word_count
@@ -109,3 +119,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of 20 words or more that occurred earlier."""
     left = passages.remove_repeats(table(spark, root, "documents"), window=20)
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they could run in."""
+    failures = filter_audit.text_failures(table(spark, root, "documents"), table(spark, root, "labels"))
+    return filter_audit.audit(failures, [*filter_audit.TEXT_FILTERS, filter_audit.COPY])
