@@ -17,6 +17,7 @@ from pitwall.llm import (
     filter_audit,
     nearest,
     quality,
+    quality_rules,
     simhash,
     source_mixing,
     token_shards,
@@ -125,3 +126,9 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove from each source, in every order they could run in."""
     failures = filter_audit.text_failures(table(spark, root, "documents"), table(spark, root, "labels"))
     return filter_audit.audit(failures, [*filter_audit.TEXT_FILTERS, filter_audit.COPY])
+
+
+def text_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by fixed limits and against its own language and source."""
+    judged = quality_rules.judge(table(spark, root, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), *quality_rules.COUNTS, "base_failed", "kept", "distance")
