@@ -15,6 +15,7 @@ from pitwall.llm import (
     bpe,
     exact_dedup,
     filter_audit,
+    hard_negatives,
     nearest,
     quality,
     quality_rules,
@@ -132,3 +133,12 @@ def text_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by fixed limits and against its own language and source."""
     judged = quality_rules.judge(table(spark, root, "documents"))
     return judged.select(F.col("id").alias("doc_id"), *quality_rules.COUNTS, "base_failed", "kept", "distance")
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Every seventh vector gets a wrong label first,
+    as noisy training data has them."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, root, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 50 == 0)
