@@ -16,7 +16,6 @@ from pitwall.operators import sketches
 from pitwall.operators.cleaning import drop_null_keys
 from pitwall.plans import (
     analytics,
-    history,
     inputs,
     models,
     network,
@@ -32,18 +31,26 @@ from pitwall.session import new_work_dir
 
 
 # Silver and gold tables -----------------------------------------------------------------
+#
+# Each job overwrites one table of `database` and returns it read back. Without a database it
+# writes to a fresh one below the shared working folder.
 
-def silver_race_results(spark: SparkSession, root: str) -> DataFrame:
+def _save(rows: DataFrame, layer: str, table: str, database: str | None) -> DataFrame:
+    database = database or refresh.new_layer(rows.sparkSession, layer)
+    return refresh.save_table(rows, f"{database}.{table}")
+
+
+def silver_race_results(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Cleaned race results: one latest landed version per (season, round, constructor,
     driver)."""
     return refresh.clean_once(spark, _with_lineage(landing(spark, root, "race_results")), "results",
-                              silver.silver_results)
+                              silver.silver_results, database)
 
 
-def silver_sprint_results(spark: SparkSession, root: str) -> DataFrame:
+def silver_sprint_results(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Cleaned sprint results, cleaned exactly as race results are."""
     return refresh.clean_once(spark, _with_lineage(landing(spark, root, "sprint_results")), "sprints",
-                              silver.silver_results)
+                              silver.silver_results, database)
 
 
 def silver_race_results_legacy_key(spark: SparkSession, root: str) -> DataFrame:
@@ -59,34 +66,32 @@ def _with_lineage(df: DataFrame) -> DataFrame:
                            "file_path": F.col("_metadata.file_path")})
 
 
-def dim_races(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.save_table(inputs.dim_races(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_races")
+def dim_races(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    return _save(inputs.dim_races(spark, root), "gold", "dim_races", database)
 
 
-def dim_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.save_table(inputs.dim_drivers(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_drivers")
+def dim_drivers(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    return _save(inputs.dim_drivers(spark, root), "gold", "dim_drivers", database)
 
 
-def dim_constructors(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.save_table(inputs.dim_constructors(spark, root), f"{refresh.new_layer(spark, 'gold')}.dim_constructors")
+def dim_constructors(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    return _save(inputs.dim_constructors(spark, root), "gold", "dim_constructors", database)
 
 
-def fact_season_results(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.save_table(inputs.fact_season_results(spark, root), f"{refresh.new_layer(spark, 'gold')}.fact_season_results")
+def fact_season_results(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    return _save(inputs.fact_season_results(spark, root), "gold", "fact_season_results", database)
 
 
-def result_version_history(spark: SparkSession, root: str) -> DataFrame:
+def result_version_history(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Save every version of each result with the period in which it was current."""
-    versions = history.result_versions(landing(spark, root, "race_results"), landing(spark, root, "sprint_results"))
-    return refresh.save_table(versions, f"{refresh.new_layer(spark, 'silver')}.result_versions")
+    return _save(inputs.result_versions(spark, root), "silver", "result_versions", database)
 
 
 # Timing ---------------------------------------------------------------------------------
 
-def lap_times(spark: SparkSession, root: str) -> DataFrame:
+def lap_times(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Save lap times, sector times and top speeds of all cars' laps."""
-    laps = timing.lap_times(landing(spark, root, "telemetry"))
-    return refresh.save_table(laps, f"{refresh.new_layer(spark, 'silver')}.lap_times")
+    return _save(timing.lap_times(landing(spark, root, "telemetry")), "silver", "lap_times", database)
 
 
 def fastest_laps(spark: SparkSession, root: str) -> DataFrame:

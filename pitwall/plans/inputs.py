@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import gold, silver
+from pitwall.plans import gold, history, silver
 from pitwall.sources.files import read_table_file
 
 
@@ -65,3 +65,8 @@ def dim_constructors(spark: SparkSession, root: str) -> DataFrame:
 def fact_season_results(spark: SparkSession, root: str) -> DataFrame:
     return gold.fact_season_results(current_race_results(spark, root),
                                     current_sprint_results(spark, root))
+
+
+def result_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each race and sprint result with the period in which it was current."""
+    return history.result_versions(landing(spark, root, "race_results"), landing(spark, root, "sprint_results"))

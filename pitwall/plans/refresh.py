@@ -17,8 +17,10 @@ from pitwall.sources.schemas import NATIONALITY_REGION_DDL
 from pitwall.sources.tables import (
     create_layers,
     create_or_replace_table,
+    insert_values,
     layer_db,
     overwrite_table,
+    replacing,
     row_counts,
 )
 
@@ -27,10 +29,11 @@ BRONZE_TABLES = ("circuits", "races", "constructors", "drivers", "results", "spr
 
 
 def rebuild_lookup(spark: SparkSession, name: str, pairs: DataFrame) -> DataFrame:
-    """Replace `name` with a fresh, empty typed lookup, then insert the given pairs by
-    position; earlier contents are gone even when the new pairs are fewer."""
-    create_or_replace_table(spark, name, NATIONALITY_REGION_DDL)
-    gold.nationality_region(pairs).write.insertInto(name)
+    """Replace `name` with a fresh typed lookup that holds just the given pairs, bound by
+    position. It is filled before it takes the name: if that fails, the old pairs stay."""
+    with replacing(spark, name) as new:
+        create_or_replace_table(spark, new, NATIONALITY_REGION_DDL)
+        insert_values(gold.nationality_region(pairs), new)
     return spark.table(name)
 
 
@@ -96,18 +99,18 @@ def full_refresh(spark: SparkSession, landing_dir: str, warehouse: str, prefix:
             .join(F.broadcast(names), "full_name").select("table_name", "row_count"))
 
 
-def save_table(rows: DataFrame, name: str) -> DataFrame:
+def save_table(rows: DataFrame, name: str, replace_schema: bool = False) -> DataFrame:
     """Overwrite table `name` with `rows` and return it read back."""
-    overwrite_table(rows, name)
+    overwrite_table(rows, name, replace_schema)
     return rows.sparkSession.table(name)
 
 
 def clean_table(bronze_rows: DataFrame, clean: Callable[[DataFrame], DataFrame], name: str,
-                keys: Sequence[str]) -> DataFrame:
+                keys: Sequence[str], replace_schema: bool = False) -> DataFrame:
     """Run one cleaning job: overwrite the silver table `name` with the cleaned rows, report
     NULL keys and whole-row duplicates before and after in the table `<name>_cleaning_report`,
     and return the silver table read back."""
-    cleaned = save_table(clean(bronze_rows), name)
+    cleaned = save_table(clean(bronze_rows), name, replace_schema)
     overwrite_table(silver.cleaning_report(name, bronze_rows, cleaned, keys), f"{name}_cleaning_report")
     return cleaned
 
@@ -120,10 +123,11 @@ def new_layer(spark: SparkSession, layer: str) -> str:
 
 
 def clean_once(spark: SparkSession, bronze: DataFrame, table: str,
-               clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One cleaning job into a fresh silver layer."""
-    return clean_table(bronze, clean, f"{new_layer(spark, 'silver')}.{table}",
-                               SILVER_KEYS[table])
+               clean: Callable[[DataFrame], DataFrame], database: str | None = None) -> DataFrame:
+    """One cleaning job into `database`, by default a fresh silver layer. The race results'
+    table may change its columns from run to run; the others keep theirs."""
+    return clean_table(bronze, clean, f"{database or new_layer(spark, 'silver')}.{table}",
+                       SILVER_KEYS[table], replace_schema=table == "results")
 
 
 def _silver_from_bronze(bronze_results: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ dropped last. If the second step fails, the old table gets its name back.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,15 +51,33 @@ def same_shape(a: StructType, b: StructType) -> bool:
                for x, y in zip(a.fields, b.fields))
 
 
-def _split(name: str) -> tuple[str | None, str]:
-    parts = name.split(".")
-    return (parts[0], parts[1]) if len(parts) == 2 else (None, parts[0])
-
-
 def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, name: str) -> Iterator[str]:
+    """Give the name of a new table to create and fill. It takes the place of `name` when the
+    block ends; after an error it is dropped and the old table stays as it was."""
+    new = f"{name}__staging_{uuid.uuid4().hex[:12]}"
+    try:
+        yield new
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    if not table_exists(spark, name):
+        rename_table(spark, new, name)
+        return
+    old = new.replace("__staging_", "__old_")
+    rename_table(spark, name, old)
+    try:
+        rename_table(spark, new, name)
+    except Exception:
+        rename_table(spark, old, name)
+        raise
+    spark.sql(f"DROP TABLE {old}")
+
+
 def overwrite_table(df: DataFrame, name: str, replace_schema: bool = False,
                     partition_by: Sequence[str] | None = None,
                     fmt: str = "parquet") -> None:
@@ -70,35 +89,16 @@ def overwrite_table(df: DataFrame, name: str, replace_schema: bool = False,
     to a staging table; a failure there leaves the old table readable as it was.
     """
     spark = df.sparkSession
-    exists = table_exists(spark, name)
-    if exists and not replace_schema:
+    if not replace_schema and table_exists(spark, name):
         old = spark.table(name).schema
         if not same_shape(old, df.schema):
             raise SchemaMismatchError(
                 f"{name}: table has {old.simpleString()}, new rows have {df.schema.simpleString()}")
-    db, table = _split(name)
-    staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
-    staging_name = f"{db}.{staging}" if db else staging
-    writer = df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.saveAsTable(staging_name)
-    except Exception:
-        if table_exists(spark, staging_name):
-            spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
-        raise
-    if not exists:
-        rename_table(spark, staging_name, name)
-        return
-    old_name = staging_name.replace("__staging_", "__old_")
-    rename_table(spark, name, old_name)
-    try:
-        rename_table(spark, staging_name, name)
-    except Exception:
-        rename_table(spark, old_name, name)
-        raise
-    spark.sql(f"DROP TABLE {old_name}")
+    with replacing(spark, name) as new:
+        writer = df.write.format(fmt).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(new)
 
 
 def overwrite_table_schema(df: DataFrame, name: str, **kwargs) -> None:
@@ -112,10 +112,9 @@ def create_or_replace_table(spark: SparkSession, name: str, ddl: str) -> None:
     overwrite_table(empty, name, replace_schema=True)
 
 
-def insert_values(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> None:
-    """Append literal rows to `name`, binding values by position."""
-    schema = spark.table(name).schema
-    spark.createDataFrame(list(rows), schema).write.insertInto(name)
+def insert_values(rows: DataFrame, name: str) -> None:
+    """Append `rows` to table `name`, binding values by position, whatever the columns' names."""
+    rows.write.insertInto(name)
 
 
 def row_counts(spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from pitwall import jobs
 from pitwall.functions import digits_only
 from pitwall.operators.graph import merge_stars
 from pitwall.plans import refresh
@@ -113,3 +114,37 @@ def test_cleaning_job_reports_and_replaces(spark):
         assert kept.count() == 1
     report = spark.table(f"{db}.t_cleaning_report").first()
     assert (report["null_key_rows"], report["duplicates_before"], report["duplicates_after"]) == (1, 1, 0)
+
+
+def test_lookup_keeps_its_pairs_when_the_new_ones_fail(spark, small, monkeypatch):
+    db = tables.create_layers(spark, new_work_dir(spark, "lookup"), "lookuptest")[2]
+    pairs = spark.read.parquet(f"{small}/nationality_region.parquet")
+    for _ in range(2):
+        assert refresh.rebuild_lookup(spark, f"{db}.regions", pairs).count() == 24
+
+    def fail(rows, name):
+        raise OSError("made up: the store is away")
+
+    monkeypatch.setattr(refresh, "insert_values", fail)
+    with pytest.raises(OSError):
+        refresh.rebuild_lookup(spark, f"{db}.regions", pairs.limit(3))
+    assert spark.table(f"{db}.regions").count() == 24
+    monkeypatch.undo()
+    assert refresh.rebuild_lookup(spark, f"{db}.regions", pairs.limit(3)).count() == 3
+    assert [t.name for t in spark.catalog.listTables(db)] == ["regions"]
+
+
+def test_jobs_overwrite_the_tables_of_a_named_database(spark, small):
+    db = tables.create_layers(spark, new_work_dir(spark, "named"), "namedtest")[2]
+    first, second = (jobs.dim_races(spark, small, database=db).count() for _ in range(2))
+    assert first == second > 0
+    assert [t.name for t in spark.catalog.listTables(db)] == ["dim_races"]
+
+
+def test_results_job_replaces_other_columns(spark, small):
+    db = tables.create_layers(spark, new_work_dir(spark, "columns"), "columnstest")[1]
+    spark.range(3).write.saveAsTable(f"{db}.results")
+    spark.range(3).write.saveAsTable(f"{db}.sprints")
+    assert "driver_id" in jobs.silver_race_results(spark, small, database=db).columns
+    with pytest.raises(tables.SchemaMismatchError):
+        jobs.silver_sprint_results(spark, small, database=db)
