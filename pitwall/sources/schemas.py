@@ -29,6 +29,11 @@ SPRINTS_DDL = (
     "driverId STRING, grid INT, laps INT, number INT, points FLOAT, position INT, "
     "positionText STRING, status STRING"
 )
+# A message from a car as it was delivered; it may be delivered again later.
+TELEMETRY_DDL = (
+    "messageId BIGINT, season INT, round INT, driverId STRING, lap INT, sector INT, speed FLOAT, "
+    "tyre STRING, sentAt TIMESTAMP, received_at TIMESTAMP"
+)
 NATIONALITY_REGION_DDL = "nationality STRING, continent STRING"
 
 # The 14 landing fields of a result, in race-results order; sprint files carry the same
@@ -70,5 +75,7 @@ RESULTS = LandingSource("race_results", RESULTS_DDL, "jsonl", "results", is_fold
                         keys=tuple(RESULT_KEY))
 SPRINTS = LandingSource("sprint_results", SPRINTS_DDL, "json_array", "sprints", is_folder=True,
                         keys=tuple(RESULT_KEY))
+TELEMETRY = LandingSource("telemetry", TELEMETRY_DDL, "jsonl", "telemetry", is_folder=True,
+                          keys=("messageId",))
 
 LANDING_SOURCES = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS)

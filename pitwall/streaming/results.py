@@ -63,7 +63,7 @@ def watch(spark: SparkSession, source: LandingSource, folder: str,
     return df
 
 
-def _run(writer, trigger_seconds: int | None) -> StreamingQuery:
+def run_writer(writer, trigger_seconds: int | None) -> StreamingQuery:
     if trigger_seconds:
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     q = writer.trigger(availableNow=True).start()
@@ -71,6 +71,13 @@ def _run(writer, trigger_seconds: int | None) -> StreamingQuery:
     return q
 
 
+def query_dir(spark: SparkSession, folder: str, checkpoint: str) -> str:
+    """The part of `folder` that belongs to the query that keeps `checkpoint`. A new checkpoint
+    gives the query a new id and counts batches from 0 again; these are no replays."""
+    query_id = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+    return f"{folder.rstrip('/')}/query={query_id}"
+
+
 def run_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                trigger_seconds: int | None = None) -> StreamingQuery:
     """Append each newly landed result file's rows, once, to the bronze table at
@@ -78,24 +85,20 @@ def run_ingest(spark: SparkSession, landing: str, table_path: str, checkpoint: s
     df = watch(spark, RESULTS, landing).drop("landed_at")
     writer = (df.writeStream.format("parquet").option("path", table_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger_seconds)
+    return run_writer(writer, trigger_seconds)
 
 
 def run_upsert(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                staging_root: str, trigger_seconds: int | None = None) -> StreamingQuery:
     """Clean each arriving batch as the silver job does and merge it by key into the silver
-    results at `table_path`; a replayed batch merges to the same result.
-
-    Batches are staged below `staging_root` by the id that the checkpoint gives the query: a
-    new checkpoint counts batches from 0 again, and these are no replays of earlier ones."""
+    results at `table_path`; a replayed batch merges to the same result."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        query_id = s.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
         refresh.merge_results(s, batch, table_path,
-                              f"{staging_root.rstrip('/')}/query={query_id}/batch={batch_id}")
+                              f"{query_dir(s, staging_root, checkpoint)}/batch={batch_id}")
     writer = (watch(spark, RESULTS, landing, with_landed_at=True).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_seconds)
+    return run_writer(writer, trigger_seconds)
 
 
 def run_live_standings(spark: SparkSession, results_landing: str, sprints_landing: str,
@@ -116,20 +119,20 @@ def run_live_standings(spark: SparkSession, results_landing: str, sprints_landin
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        staging = f"{query_dir(s, f'{root}/staging', f'{root}/checkpoint')}/batch={batch_id}"
         for kind, path in current.items():
-            refresh.merge_results(s, batch.filter(F.col("kind") == kind).drop("kind"), path,
-                                  f"{root}/staging/{kind}/{batch_id}")
+            refresh.merge_results(s, batch.filter(F.col("kind") == kind).drop("kind"), path, f"{staging}/{kind}")
         seasons = [r[0] for r in batch.filter(F.col("season").isNotNull())
                    .select("season").distinct().collect()]
         if seasons:
-            refresh_standings(s, current, table, seasons, f"{root}/staging/standings/{batch_id}")
+            refresh_standings(s, current, table, seasons, f"{staging}/standings")
 
     sources = [watch(spark, source, folder, with_landed_at=True).withColumn("kind", F.lit(kind))
                for kind, source, folder in (("results", RESULTS, results_landing),
                                             ("sprints", SPRINTS, sprints_landing))]
     writer = (sources[0].unionByName(sources[1]).writeStream.foreachBatch(merge)
               .option("checkpointLocation", f"{root}/checkpoint"))
-    return _run(writer, trigger_seconds)
+    return run_writer(writer, trigger_seconds)
 
 
 _CURRENT_DDL = (
@@ -181,7 +184,7 @@ def run_landing_lag(spark: SparkSession, landing: str, out_root: str, checkpoint
     writer = (watch(spark, RESULTS, landing, with_landed_at=True).writeStream
               .foreachBatch(per_file)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, trigger_seconds)
+    return run_writer(writer, trigger_seconds)
 
 
 def read_landing_lag(spark: SparkSession, out_root: str) -> DataFrame:
@@ -205,4 +208,4 @@ def run_late_alerts(spark: SparkSession, landing: str, alerts_path: str, checkpo
                       lag.alias("lag_days")))
     writer = (alerts.writeStream.format("parquet").option("path", alerts_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, trigger_seconds)
+    return run_writer(writer, trigger_seconds)
