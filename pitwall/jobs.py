@@ -16,6 +16,7 @@ from pitwall.operators import sketches
 from pitwall.operators.cleaning import drop_null_keys
 from pitwall.plans import (
     analytics,
+    history,
     inputs,
     models,
     network,
@@ -87,6 +88,11 @@ def result_version_history(spark: SparkSession, root: str, database: str | None
     return _save(inputs.result_versions(spark, root), "silver", "result_versions", database)
 
 
+def standings_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each driver's standing as it was known on the morning of each of their races."""
+    return history.standings_as_of(inputs.current_race_results(spark, root), inputs.result_versions(spark, root))
+
+
 # Timing ---------------------------------------------------------------------------------
 
 def lap_times(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pitwall import jobs
-from pitwall.plans import analytics, gold, quality, reports, silver, standings, timing
+from pitwall.plans import analytics, gold, history, quality, reports, silver, standings, timing
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = {
@@ -37,6 +37,8 @@ CASES = {
     "season_summary": (jobs.season_summary, standings.SEASON_SUMMARY_SQL),
     "lap_times": (jobs.lap_times, timing.LAP_TIMES_SQL),
     "fastest_laps": (jobs.fastest_laps, timing.FASTEST_LAPS_SQL),
+    "result_version_history": (jobs.result_version_history, history.RESULT_VERSIONS_SQL),
+    "standings_as_of": (jobs.standings_as_of, history.STANDINGS_AS_OF_SQL),
     "cleaning_report": (jobs.cleaning_report, silver.CLEANING_REPORT_SQL),
 }
 for _name in getattr(analytics, "EQUIVALENT_SQL", {}):
