@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_records(df: DataFrame, column: str, path: str) -> None:
+def write_records(df: DataFrame, column: str, path: str, most: int = 0) -> None:
     """Write the binary values of `column`, each followed by one zero byte, into files below
-    `path`, in the order of partitions and rows. Spark's text writer copies the bytes as they
+    `path`, in the order of partitions and rows. A file holds `most` values, if that is set. Spark's text writer copies the bytes as they
     are and commits whole tasks only, so a lost executor leaves no partial files."""
-    df.select(F.col(column).cast("string")).write.option("lineSep", "\0").text(path)
+    df.select(F.col(column).cast("string")).write.option("lineSep", "\0") \
+        .option("maxRecordsPerFile", most).text(path)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,9 @@ The hash function of a block sends its n keys to the slots 0..n-1 without collis
 picks a bucket; the bucket's pilot tells the slot, either directly (one key in the bucket) or
 as the seed of a second hash (several keys). The slot's fingerprint tells whether a key is
 really there.
+
+A table beside the files lists every block with its place and range of keys, so that the ids of
+one document take a few short reads, however many files there are.
 """
 
 from __future__ import annotations
@@ -20,17 +23,20 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrow import small_pieces
+from pitwall.llm.arrow import PIECE_BYTES, small_pieces
 from pitwall.llm.bpe import broadcast_file
 from pitwall.llm.files import read_files, write_records
 
 MAGIC = b"IDBLOCK1"
+FILE_BLOCKS = 16  # blocks of some MB in a file
 SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("first", "<u8")])
-# Words that a task remembers with their ids; beyond that it starts anew.
-CACHE_ENTRIES = 600_000
+# Words and their ids that a Python worker remembers; beyond that it starts anew.
+CACHE_BYTES = 32 << 20
+# The end of a word: a letter of Latin-1 (later ones may turn into several characters), then a mark.
+LETTER_AND_MARK = r"[A-Za-z\x{AA}\x{B5}\x{BA}\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}][.,]$"
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -43,7 +49,11 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 def slots_of(hashes: np.ndarray, pilots: np.ndarray, n_slots: int) -> np.ndarray:
     """Slot of each hashed key."""
-    pilot = pilots[(hashes % np.uint64(len(pilots))).astype(np.int64)]
+    return slots_by_pilot(hashes, pilots[(hashes % np.uint64(len(pilots))).astype(np.int64)], n_slots)
+
+
+def slots_by_pilot(hashes: np.ndarray, pilot: np.ndarray, n_slots: int) -> np.ndarray:
+    """Slot of each hashed key from the pilot of its bucket."""
     seeded = (scramble(hashes ^ scramble(pilot)) % np.uint64(n_slots)).astype(np.int64)
     return np.where(pilot < 0, -pilot - 1, seeded)
 
@@ -130,64 +140,107 @@ def blocks(content: bytes) -> Iterator[Block]:
         rest = rest[block.size + 1:]
 
 
-_words: dict[str, tuple] = {}
-
-
-def encode_texts(spec, texts: pa.Array, id_type: str) -> list[memoryview]:
-    """Raw ids of each text (no nulls), by the tokenizers library.
+class WordCoder:
+    """Encodes texts word by word with the tokenizers library, whose tokenizers for words never
+    look across white space. Words met before are looked up in two flat Arrow columns."""
 
-    The library's tokenizers for words never look across white space, so each distinct word
-    is encoded once and remembered, without the comma or full stop that ends it and, if the
-    vocabulary ignores case, in lower case.
-    """
-    if spec.value not in _words:
+    def __init__(self, spec: str, id_type: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(spec.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        upper, lower = (tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa")
-        _words.clear()
-        _words[spec.value] = tokenizer, upper == lower, {}
-    tokenizer, ignores_case, known = _words[spec.value]
-
-    def parts(word: str) -> tuple[str, str]:
-        # Beyond Latin-1 a letter may turn into several characters, the last one no letter.
-        end = word[-1] if word.endswith((".", ",")) and word[-2:-1].isalpha() and word[-2] < "\u0100" else ""
-        stem = word[:-1] if end else word
-        return stem.lower() if ignores_case and stem.isascii() and stem.isalpha() else stem, end
-
-    split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
-    words = split.flatten().dictionary_encode()
-    distinct = [parts(w) for w in words.dictionary.to_numpy(zero_copy_only=False)]
-    new = {p for pair in distinct for p in pair if p not in known}
-    if len(known) + len(new) > CACHE_ENTRIES:
-        known.clear()
-        new = {p for pair in distinct for p in pair}
-    new = list(new)
-    for i in range(0, len(new), 10_000):
-        part = new[i:i + 10_000]
-        for word, found in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype=id_type).tobytes()
-    ids = pa.array([known[stem] + known[end] for stem, end in distinct], pa.large_binary()).take(words.indices)
-    # The taken ids lie end to end; a text's begin where those of its first word do.
-    _, offsets, data = ids.buffers()
-    lengths = pc.list_value_length(split).to_numpy()
-    ends = np.frombuffer(offsets, np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
-    content = memoryview(data or b"")
-    return [content[i:j] for i, j in zip(ends, ends[1:])]
+        self.library = Tokenizer.from_str(spec)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.id_type = id_type
+        upper, lower = (self.library.encode(x, add_special_tokens=False).ids for x in "Aa")
+        self.ignores_case = upper == lower
+        # Which ids end a word, in vocabularies that mark it.
+        mark = getattr(self.library.model, "end_of_word_suffix", None)
+        ending = [i for token, i in self.library.get_vocab().items() if mark and token.endswith(mark)]
+        self.ends_word = np.zeros(self.library.get_vocab_size() + 1, dtype=bool)
+        self.ends_word[ending] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def raw(self, ids: Sequence[int]) -> bytes:
+        return np.array(ids, dtype=self.id_type).tobytes()
+
+    def learn(self, words: pa.Array) -> None:
+        """Remember the ids of new words."""
+        plain = pc.utf8_is_alpha(words)
+        letters, others = words.filter(plain), words.filter(pc.invert(plain))
+        for i in range(0, len(letters), 1000):
+            part = letters.slice(i, 1000)
+            # Words of letters have one end each, so many can be encoded as one text and cut apart.
+            ids = np.array(self.library.encode(" ".join(part.to_pylist()), add_special_tokens=False).ids, dtype=self.id_type)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(part):
+                offsets = np.concatenate([[0], ends]) * ids.itemsize
+                self.add(part, pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(part), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)]))
+            else:
+                self.learn_singly(part)
+        for i in range(0, len(others), 1000):
+            self.learn_singly(others.slice(i, 1000))
+
+    def learn_singly(self, words: pa.Array) -> None:
+        found = self.library.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        self.add(words, pa.array([self.raw(x.ids) for x in found], pa.large_binary()))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        self.new_words.append(words)
+        self.new_ids.append(ids)
+
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """Raw ids of each text (no nulls)."""
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        # A comma or full stop after a letter is a word of its own.
+        marked = pc.match_substring_regex(words.dictionary, LETTER_AND_MARK)
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(words.dictionary, 0, -1), words.dictionary)
+        marks = pc.if_else(marked, pc.utf8_slice_codeunits(words.dictionary, -1), "")
+        if self.ignores_case:
+            stems = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems)
+        needed = pc.unique(pa.concat_arrays([stems, pa.array(["", ".", ","], pa.large_string())]))
+        if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
+            self.forget()
+        self.new_words, self.new_ids = [self.words], [self.ids]
+        self.learn(needed.filter(pc.invert(pc.is_in(needed, self.words))))
+        self.words, self.ids = pa.concat_arrays(self.new_words), pa.concat_arrays(self.new_ids)
+        both = [self.ids.take(pc.index_in(x, self.words)) for x in (stems, marks.cast(pa.large_string()))]
+        ids = pc.binary_join_element_wise(*both, pa.scalar(b"", pa.large_binary())).take(words.indices)
+        # The taken ids lie end to end; a text's begin where those of its first word do.
+        _, offsets, data = ids.buffers()
+        lengths = pc.list_value_length(split).to_numpy()
+        ends = np.frombuffer(offsets, np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+        content = memoryview(data or b"")
+        return [content[i:j] for i, j in zip(ends, ends[1:])]
+
+
+_coders: dict[tuple, WordCoder] = {}
+
+
+def word_coder(spec, id_type: str) -> WordCoder:
+    """The coder of a broadcast vocabulary, built once in each Python worker."""
+    key = spec.value, id_type
+    if key not in _coders:
+        _coders.clear()
+        _coders[key] = WordCoder(*key)
+    return _coders[key]
 
 
 def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encode every whole text and write the ids below `path`, files and blocks in ascending
-    order of the integer keys in `id_col`.
+    """Encode every whole text and write the ids to files below `path`/ids, in ascending order of
+    the integer keys in `id_col`, and the list of their blocks to `path`/index.
 
     vocabulary: path of a tokenizer file of the tokenizers library whose tokens never span
-    white space, nor a letter and the comma or full stop after it. `end_id` follows each document's ids. Null texts count as empty. Rows with a
-    null key are left out; of rows with the same key, the one with the smallest text is
-    written. Ids take two bytes if the vocabulary allows, else four.
+    white space, nor a letter and the comma or full stop after it. `end_id` follows each
+    document's ids. Null texts count as empty. Rows with a null key are left out; of rows with
+    the same key, the one with the smallest text is written. Ids take two bytes if the vocabulary
+    allows, else four. An empty table gives no blocks.
     """
     from tokenizers import Tokenizer
 
@@ -198,7 +251,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in small_pieces(batches, "text"):
+        for batch in small_pieces(batches, "text", PIECE_BYTES):
             rows = {}
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
                 if key != last:
@@ -206,7 +259,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                 last = key
             if rows:
                 texts = pa.array(rows.values(), pa.large_string())
-                ids = [b"".join([x, end]) for x in encode_texts(spec, texts, id_type)]
+                ids = [b"".join([x, end]) for x in word_coder(spec, id_type).encode(texts)]
                 block = pack_block(np.array(list(rows), dtype=np.int64), ids, len(end))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
@@ -214,38 +267,77 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     ordered = (docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
                .filter("key is not null").repartitionByRange(parts, "key")
                .sortWithinPartitions("key", "text"))
-    write_records(ordered.mapInArrow(pack, "block binary"), "block", path)
+    write_records(ordered.mapInArrow(pack, "block binary"), "block", f"{path}/ids", FILE_BLOCKS)
+    list_blocks(docs.sparkSession, path)
 
 
-def read_shards(spark: SparkSession, path: str, keys: Sequence[int] | None = None) -> DataFrame:
-    """Documents of the shards below `path`: `key`, `n_ids`, `ids` (binary, little-endian
-    unsigned 32-bit integers), and their place: `block` and `inside`, the ids before the
-    document in its block (see `add_starts`).
+def list_blocks(spark: SparkSession, path: str) -> None:
+    """Write the index of the shards below `path`: per block its `file`, first byte `at`, `first_key`,
+    `last_key` and `n_ids`."""
 
-    keys: only these, each found through the blocks' hash index; a key that is not stored
-    gives no row. By default every stored key is looked up.
-    """
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+                at, found = 0, []
+                for b in blocks(content.as_buffer()):
+                    found.append((file, at, int(b.keys[0]), int(b.keys[-1]), b.n_ids))
+                    at += b.size + 1
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
+                                                 ["file", "at", "first_key", "last_key", "n_ids"])
+
+    (read_files(spark, f"{path}/ids").mapInArrow(look, "file string, at long, first_key long, last_key long, n_ids long")
+     .write.parquet(f"{path}/index"))
+
+
+def find_ids(spark: SparkSession, path: str, key: int) -> np.ndarray | None:
+    """The ids of one document of the shards below `path`, or None if the key isn't stored. Reads
+    only what the hash function points to."""
+    block = (spark.read.parquet(f"{path}/index").filter((F.col("first_key") <= key) & (F.col("last_key") >= key)).first())
+    if block is None:
+        return None
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(f"{path}/ids", block["file"])
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+
+    def read(at: int, dtype: str | np.dtype, n: int = 1) -> np.ndarray:
+        stream.seek(at)
+        return np.frombuffer(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, n * np.dtype(dtype).itemsize), dtype)
+
+    try:
+        at = block["at"] + len(MAGIC)
+        n_docs, _, n_pilots, id_bytes = map(int, read(at, "<u8", 4))
+        pilots = at + 4 * 8
+        table = pilots + 8 * n_pilots
+        ids = table + (SLOT.itemsize + 8) * n_docs
+        hashed = scramble(np.array([key]))
+        pilot = read(pilots + 8 * int(hashed[0] % np.uint64(n_pilots)), "<i8")
+        entry = read(table + SLOT.itemsize * int(slots_by_pilot(hashed, pilot, n_docs)[0]), SLOT)[0]
+        if entry["fingerprint"] != hashed[0] >> np.uint64(32):
+            return None
+        return read(ids + id_bytes * int(entry["first"]), f"<u{id_bytes}", int(entry["length"]))
+    finally:
+        stream.close()
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """All documents of the shards below `path`, each looked up through its block's hash index:
+    `key`, `n_ids`, `ids` (binary, little-endian unsigned 32-bit integers), and their place: `block`
+    and `inside`, the ids before the document in its block (see `add_starts`)."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = None if keys is None else np.array(sorted(set(keys)), dtype=np.int64)
         for batch in batches:
             for content in batch.column("content"):
                 for block in blocks(content.as_buffer()):
-                    own = block.keys
-                    if wanted is not None:
-                        own = wanted[(wanted >= own[0]) & (wanted <= own[-1])]
-                    found = block.find(own)
-                    there = found["fingerprint"] == (scramble(own) >> np.uint64(32)).astype(np.uint32)
-                    own, found = own[there], found[there]
+                    found = block.find(block.keys)
                     ids = [block.ids[f:f + n].astype("<u4").tobytes() for f, n in
                            zip(found["first"].tolist(), found["length"].tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(own), pa.array(np.full(len(own), block.keys[0])),
+                        [pa.array(block.keys), pa.array(np.full(len(ids), block.keys[0])),
                          pa.array(found["first"].astype(np.int64)),
                          pa.array(found["length"].astype(np.int64)), pa.array(ids, pa.binary())],
                         ["key", "block", "inside", "n_ids", "ids"])
 
-    return read_files(spark, path).mapInArrow(
+    return read_files(spark, f"{path}/ids").mapInArrow(
         look_up, "key long, block long, inside long, n_ids long, ids binary")
 
 
@@ -254,15 +346,15 @@ def add_starts(rows: DataFrame, path: str) -> DataFrame:
     place of `block` and `inside`. Drop long columns that are not needed before: the rows may
     be shuffled."""
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                sizes = [(int(b.keys[0]), b.n_ids) for b in blocks(content.as_buffer())]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*sizes)],
-                                                 ["block", "n"])
+    def before(window) -> Column:
+        return F.coalesce(F.sum("n_ids").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (read_files(rows.sparkSession, path).mapInArrow(totals, "block long, n long")
-              .select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    # Ids before each file, then those before each block of a file.
+    index = rows.sparkSession.read.parquet(f"{path}/index")
+    files = (index.groupBy("file").agg(F.min("first_key").alias("first_key"), F.sum("n_ids").alias("n_ids"))
+             .select("file", before(Window.orderBy("first_key")).alias("earlier")))
+    starts = index.join(files, "file").select(
+        F.col("first_key").alias("block"),
+        (F.col("earlier") + before(Window.partitionBy("file").orderBy("first_key"))).alias("before"))
     return (rows.join(starts, "block")  # one row per block of some MB
             .withColumn("start", F.col("before") + F.col("inside")).drop("block", "inside", "before"))
