@@ -154,12 +154,15 @@ def broadcast_file(spark, path: str):
 
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids",
            decoded_col: str | None = None) -> DataFrame:
-    """`docs` with the token ids of every whole text in a new column `ids_col`, and, if
-    `decoded_col` is given, the text that these ids decode to.
+    """`docs` with the token ids of every whole text in the column `ids_col`, and, if
+    `decoded_col` is given, the text that these ids decode to. Columns of these names that
+    `docs` has already are replaced.
 
     vocabulary: path of the tokenizer file. Special tokens written in a text get their ids;
-    none are added. Null and empty texts give an empty list. Other columns pass unchanged.
+    none are added. Null and empty texts give an empty list. Other columns pass unchanged; an
+    empty table gives an empty result.
     """
+    docs = docs.drop(*{ids_col, decoded_col or ids_col} - {text_col})
     spec = broadcast_file(docs.sparkSession, vocabulary)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.text import lower_ascii
+from pitwall.operators.star import maybe_broadcast
 from pitwall.session import new_work_dir
 
 STATE_CONF = {
@@ -71,9 +72,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts count as empty; other columns of `docs` are ignored; an empty table gives an empty
     result. Ids must be unique and not null.
 
-    The byte comparison is an aggregation (smallest and largest text per digest), so a
-    group that holds a third of all documents is reduced before the shuffle. If texts that
-    differ share a digest, those digests are grouped by the texts themselves.
+    Only texts whose digest occurs more than once are compared. The comparison is an aggregation
+    (the distinct texts of a digest), so a group that holds a third of all documents is reduced
+    before the shuffle. If texts that differ share a digest, those digests are grouped by the
+    texts themselves.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "exact-dedup")
@@ -86,8 +88,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     found = keys.join(groups, "digest").select(
         "id", "digest", "keep_id", "group_size", "content_file")
 
-    shared = (texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
-              .filter(F.col("low") != F.col("high")).select("digest").checkpoint(eager=True))
+    hits = maybe_broadcast(groups.filter("group_size > 1").select("digest").checkpoint())
+    shared = (texts.join(hits, "digest", "left_semi").groupBy("digest", "text").agg(F.lit(1).alias("one"))
+              .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("digest")
+              .checkpoint(eager=True))
     if shared.isEmpty():
         return found
     clashing = texts.join(shared, "digest", "left_semi")
@@ -100,7 +104,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one document of each group of equal texts, all columns unchanged."""
+    """`docs` with one document of each group of equal texts, all columns unchanged, whatever
+    their names. Null texts count as empty; an empty table stays empty."""
     copies = find_copies(docs, id_col, text_col)
-    stay = copies.filter(F.col("id") == F.col("keep_id")).select(F.col("id").alias("_keep_id"))
-    return docs.join(stay, docs[id_col] == F.col("_keep_id"), "left_semi")
+    gone = copies.filter(F.col("id") != F.col("keep_id")).select(F.col("id").alias(id_col)).checkpoint()
+    return docs.join(maybe_broadcast(gone), id_col, "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.logistic import Logistic, fit, probability
+from pitwall.llm.text import free_name
 
 BUCKETS = 32  # of hashed metadata values
 METADATA = {"lang": "string", "source": "string", "n_chars": "double"}
@@ -80,18 +81,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     count as empty. Without labels of both kinds nothing can be learned and every document
     gets the only label's value, or 1.
     """
-    drawn = F.xxhash64("_id", F.lit(7))
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")) \
-        .filter(F.col("_label").isin(0.0, 1.0)).dropDuplicates(["_id"])
-    ids = docs.select(F.col(id_col).alias("_id"))
-    sample = (ids.join(known, "_id").orderBy(drawn).limit(sample_rows).unionByName(
-        ids.join(known, "_id", "left_anti").orderBy(drawn).limit(sample_rows)
-        .withColumn("_label", F.lit(None).cast("double"))))
+    drawn = F.xxhash64("id", F.lit(7))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")) \
+        .filter(F.col("label").isin(0.0, 1.0)).dropDuplicates(["id"])
+    ids = docs.select(F.col(id_col).alias("id"))
+    sample = (ids.join(known, "id").orderBy(drawn).limit(sample_rows).unionByName(
+        ids.join(known, "id", "left_anti").orderBy(drawn).limit(sample_rows)
+        .withColumn("label", F.lit(None).cast("double"))))
     views = [text_view(F.col(text_col)), metadata_view(docs)]
-    rows = (docs.join(F.broadcast(sample), docs[id_col] == F.col("_id"))
-            .select("_id", "_label", *[F.array(*v).alias(n) for n, v in zip("ab", views)])
-            .orderBy(F.xxhash64("_id"), "_id").collect())  # 2 x sample_rows rows at most
-    y = np.array([np.nan if r["_label"] is None else r["_label"] for r in rows])
+    label = free_name(docs, "label")
+    rows = (docs.join(F.broadcast(sample.select(F.col("id").alias(id_col), F.col("label").alias(label))), id_col)
+            .select(F.col(id_col).alias("id"), F.col(label).alias("label"), *[F.array(*v).alias(n) for n, v in zip("ab", views)])
+            .orderBy(F.xxhash64("id"), "id").collect())  # 2 x sample_rows rows at most
+    y = np.array([np.nan if r["label"] is None else r["label"] for r in rows])
     kinds = set(y[~np.isnan(y)])
     if len(kinds) < 2:
         return docs.withColumn(score_col, F.lit(float(next(iter(kinds), 1.0))))
@@ -103,5 +105,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.5, **options) -> DataFrame:
-    """`docs` whose score is at least `least`; columns unchanged."""
-    return score_quality(docs, labels, score_col="_score", **options).filter(F.col("_score") >= least).drop("_score")
+    """`docs` whose score is at least `least`; columns unchanged, whatever their names."""
+    score = free_name(docs, "score")
+    return score_quality(docs, labels, score_col=score, **options).filter(F.col(score) >= least).drop(score)

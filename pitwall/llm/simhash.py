@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.arrow import small_pieces
 from pitwall.operators.graph import merge_stars
+from pitwall.operators.star import maybe_broadcast
 from pitwall.session import shared_dir
 
 SEED = 42
@@ -147,7 +148,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          **options) -> DataFrame:
-    """`docs` with one document of each group, that with the smallest id; columns unchanged."""
+    """`docs` with one document of each group, that with the smallest id; columns unchanged,
+    whatever their names. Null texts count as empty; an empty table stays empty."""
     groups = near_duplicates(docs, id_col, text_col, **options)
-    stay = groups.filter(F.col("id") == F.col("component_id")).select(F.col("id").alias("_keep_id"))
-    return docs.join(stay, docs[id_col] == F.col("_keep_id"), "left_semi")
+    gone = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col)).checkpoint()
+    return docs.join(maybe_broadcast(gone), id_col, "left_anti")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.text import free_name
 from pitwall.session import shared_dir
 
 # Documents in one block of a running total. A block is sorted in one task.
@@ -106,9 +107,8 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_c
 def take_mix(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str = "source",
              **options) -> DataFrame:
     """`docs` as mixed: a document taken several times appears as often, one not taken is
-    left out. Columns are unchanged."""
+    left out. Columns are unchanged, whatever their names."""
+    copies = free_name(docs, "copies")
     mix = (mix_sources(docs, size_col, id_col, source_col, **options).filter(F.col("copies") > 0)
-           .select(F.col("id").alias("_mix_id"), F.col("copies").alias("_copies")))
-    return (docs.join(mix, docs[id_col] == F.col("_mix_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_mix_id", "_copies", "_copy"))
+           .select(F.col("id").alias(id_col), F.array_repeat(F.lit(1), F.col("copies").cast("int")).alias(copies)))
+    return docs.join(mix, id_col).withColumn(copies, F.explode(copies)).select(*[f"`{c}`" for c in docs.columns])

@@ -26,12 +26,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.arrow import PIECE_BYTES, small_pieces
+from pitwall.llm.arrow import small_pieces
 from pitwall.llm.bpe import broadcast_file
 from pitwall.llm.files import read_files, write_records
 
 MAGIC = b"IDBLOCK1"
-FILE_BLOCKS = 16  # blocks of some MB in a file
+PIECE_BYTES = 4 << 20  # text in a block
+FILE_BLOCKS = 32
 SLOT = np.dtype([("fingerprint", "<u4"), ("length", "<u4"), ("first", "<u8")])
 # Words and their ids that a Python worker remembers; beyond that it starts anew.
 CACHE_BYTES = 32 << 20
@@ -262,6 +263,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                 ids = [b"".join([x, end]) for x in word_coder(spec, id_type).encode(texts)]
                 block = pack_block(np.array(list(rows), dtype=np.int64), ids, len(end))
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
+                pa.default_memory_pool().release_unused()  # the JVM beside this worker needs room too
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
