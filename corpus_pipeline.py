@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes (spark, docs, root) and works on all that the stage before it kept. `root`
-holds the tables as `<name>.parquet`. Results are written as Parquet between stages, so a
+holds the tables as `<name>.parquet`. A null text counts as empty, an empty table stays empty,
+and further columns pass unchanged through all stages but the last. Results are written as Parquet between stages, so a
 lost executor never sends the work back past a stage.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, exact_dedup, quality, simhash, source_mixing
 from pitwall.llm.queries import table, vocabulary
-from pitwall.llm.text import word_count
+from pitwall.llm.text import free_name, word_count
 from pitwall.session import new_work_dir
 
 
@@ -33,8 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents so that sources reach their target weights. Small sources repeat."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return source_mixing.take_mix(sized, "_words").drop("_words")
+    words = free_name(docs, "words")
+    return source_mixing.take_mix(docs.withColumn(words, word_count(F.col("text"))), words).drop(words)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
