@@ -25,6 +25,8 @@ from pitwall.plans import (
     reports,
     silver,
     standings,
+    strength,
+    summaries,
     timing,
 )
 from pitwall.plans.inputs import landing
@@ -104,6 +106,11 @@ def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
     return timing.fastest_laps(timing.lap_times(landing(spark, root, "telemetry")))
 
 
+def pace_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The laps at which a car's pace shifted and stayed."""
+    return timing.pace_changes(timing.lap_times(landing(spark, root, "telemetry")))
+
+
 def race_strategy_stints(spark: SparkSession, root: str) -> DataFrame:
     """Stints between tyre changes, with length, pace and finishing position."""
     telemetry = landing(spark, root, "telemetry")
@@ -343,12 +350,25 @@ def approx_top_constructors(spark: SparkSession, root: str, min_share: float = 0
                      F.col("entries").alias("entries_estimate"), "share")
 
 
+def stored_season_sketches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Drivers and median laps over every span of seasons, from summaries of the landed files kept
+    below `store` (by default a fresh folder). Files that have a summary there aren't read again."""
+    store = store or new_work_dir(spark, "season-summaries")
+    summaries.save_summaries(landing(spark, root, "race_results"), store)
+    return summaries.season_spans(spark, store)
+
+
 # Graphs and models ----------------------------------------------------------------------
 
 def driver_strength_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.driver_strength_rank(inputs.current_race_results(spark, root))
 
 
+def driver_pair_strength(spark: SparkSession, root: str) -> DataFrame:
+    """The strength of every driver and every constructor, fitted together."""
+    return strength.driver_pair_strength(inputs.current_race_results(spark, root))
+
+
 def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     return network.teammate_components(*_current(spark, root))
 

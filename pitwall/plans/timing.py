@@ -8,6 +8,8 @@ window never holds more than the laps of one car in one race.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,48 @@ def tyre_stints(telemetry: DataFrame, laps: DataFrame, results: DataFrame) -> Da
         *CAR, "stint", "tyre", "first_lap", "last_lap", "laps", "mean_lap_time", "finish_position")
 
 
+def cut_stretches(times: list[float], least: int = 3, price: float = 3.0) -> list[int]:
+    """Where to cut lap times into stretches of `least` laps or more, so that the squared
+    differences from each stretch's mean, plus `price` for every stretch, are smallest. Of equal
+    choices the one with fewer stretches wins, then the one with earlier cuts."""
+    n = len(times)
+    first = times[0] if times else 0.0
+    sums, squares = [0.0], [0.0]
+    for t in times:  # differences from one lap keep the sums small and so exact
+        sums.append(sums[-1] + (t - first))
+        squares.append(squares[-1] + (t - first) ** 2)
+    # Best way to cut the laps from i on: cost, stretches, cuts.
+    best: list[tuple | None] = [None] * n + [(0.0, 0, ())]
+    for i in range(n - least, -1, -1):
+        ways = []
+        for j in range(i + least, n + 1):
+            if best[j] is not None:
+                cost, stretches, cuts = best[j]
+                spread = squares[j] - squares[i] - (sums[j] - sums[i]) ** 2 / (j - i)
+                ways.append((round(cost + spread + price, 9), stretches + 1, ((j,) if j < n else ()) + cuts))
+        best[i] = min(ways, default=None)
+    return list(best[0][2]) if best[0] else []
+
+
+def pace_changes(laps: DataFrame, tolerance: float = 0.07) -> DataFrame:
+    """The laps at which a car's pace shifted and stayed, with its mean lap time before and after.
+    Laps that differ by more than `tolerance` from the car's median, such as those with a stop,
+    are left out. A group is one car's laps in one race."""
+    timed = laps.filter(F.col("lap_time") > 0).select(*CAR, "lap", "lap_time")
+
+    def changes(car: pd.DataFrame) -> pd.DataFrame:
+        median = car["lap_time"].median()
+        usual = car[(car["lap_time"] - median).abs() <= tolerance * median].sort_values("lap")
+        times = usual["lap_time"].to_numpy()
+        cuts = cut_stretches(times.tolist())
+        means = [part.mean() for part in np.split(times, cuts)] if cuts else []
+        found = usual.iloc[cuts][[*CAR, "lap"]]
+        return found.assign(pace_before=means[:-1], pace_after=means[1:])
+
+    return timed.groupBy(*CAR).applyInPandas(
+        changes, "season int, round int, driver_id string, lap int, pace_before double, pace_after double")
+
+
 # Lap times in DuckDB SQL over the landing table: each end of a sector is looked up by itself.
 LAP_TIMES_SQL = """
 WITH m AS (SELECT season, round, driverId AS driver_id, lap, sector, epoch_us(sentAt) AS t, speed
