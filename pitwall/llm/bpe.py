@@ -32,7 +32,7 @@ PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPA
 # A run of white space with what follows it. No piece reaches across the end of one.
 CHUNKS = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Entries that a task remembers per cache; beyond that it starts anew.
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 250_000
 
 
 def byte_symbols() -> list[str]:
