@@ -1,5 +1,5 @@
 """Physical-plan properties: filters and column pruning reach the Parquet scan, small
-lookups are broadcast, the fact table adds no shuffle, and no query runs Python code."""
+lookups are broadcast, the fact table adds no shuffle, and queries run no Python code."""
 
 from __future__ import annotations
 
@@ -33,12 +33,13 @@ def test_fact_union_adds_no_shuffle_beyond_dedup(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+# pace_changes cuts each car's laps by dynamic programming, which built-in functions can't express.
 PYTHON_FREE = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == "pitwall.jobs" and not n.startswith("_")
                and n not in ("driver_strength_rank", "teammate_components",
                              "podium_probability_model", "retirement_risk_model",
                              "approx_top_constructors", "export_fact_by_season",
-                             "nationality_region_lookup")]
+                             "nationality_region_lookup", "pace_changes")]
 
 
 # The jobs of these tables return them read back; their rows come from these plans.
