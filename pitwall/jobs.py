@@ -117,6 +117,11 @@ def race_strategy_stints(spark: SparkSession, root: str) -> DataFrame:
     return timing.tyre_stints(telemetry, timing.lap_times(telemetry), inputs.current_race_results(spark, root))
 
 
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    """Who passed whom on which lap, and whether at a tyre change."""
+    return timing.overtakes(landing(spark, root, "telemetry"))
+
+
 # Spot queries ---------------------------------------------------------------------------
 
 def season_winners(spark: SparkSession, root: str, season: int = 2021) -> DataFrame:
@@ -174,6 +179,10 @@ def championship_leader_by_round(spark: SparkSession, root: str) -> DataFrame:
     return standings.championship_leader_by_round(*_current(spark, root))
 
 
+def title_decided_round(spark: SparkSession, root: str) -> DataFrame:
+    return standings.title_decided_round(*_current(spark, root))
+
+
 def season_champions(spark: SparkSession, root: str) -> DataFrame:
     r, s = _current(spark, root)
     return standings.season_champions(standings.driver_standings(r, s),

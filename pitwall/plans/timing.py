@@ -53,20 +53,25 @@ def fastest_laps(laps: DataFrame) -> DataFrame:
                        F.col("best.lap").alias("fastest_lap"), F.rank().over(by_time).alias("rank"))
 
 
-def tyre_stints(telemetry: DataFrame, laps: DataFrame, results: DataFrame) -> DataFrame:
-    """Runs of laps on one tyre, with their mean lap time and where the driver finished.
-
-    A lap's tyre is the one reported last. Laps without a report are skipped and end no run.
-    results: current race results.
-    """
+def _fitted_tyres(telemetry: DataFrame) -> DataFrame:
+    """The tyre of every driver's laps and the number of the stint they belong to; `new` is 1 on
+    the first lap of a stint. A lap's tyre is the one reported last. Laps without a report are
+    skipped and end no stint."""
     last_report = F.min(F.struct((-F.col("at")).alias("age"), "tyre"))
     fitted = (_messages(telemetry).filter(F.col("tyre").isNotNull() & (F.col("lap") >= 1))
               .groupBy(*CAR, "lap").agg(last_report["tyre"].alias("tyre")))
     in_order = Window.partitionBy(*CAR).orderBy("lap")
     changed = F.lag("tyre").over(in_order).eqNullSafe(F.col("tyre"))
-    stints = (fitted.withColumn("new", (~changed).cast("int"))
-              .withColumn("stint", F.sum("new").over(in_order).cast("int"))
-              .join(laps.select(*CAR, "lap", "lap_time"), [*CAR, "lap"], "left")
+    return (fitted.withColumn("new", (~changed).cast("int"))
+            .withColumn("stint", F.sum("new").over(in_order).cast("int")))
+
+
+def tyre_stints(telemetry: DataFrame, laps: DataFrame, results: DataFrame) -> DataFrame:
+    """Runs of laps on one tyre, with their mean lap time and where the driver finished.
+
+    results: current race results.
+    """
+    stints = (_fitted_tyres(telemetry).join(laps.select(*CAR, "lap", "lap_time"), [*CAR, "lap"], "left")
               .groupBy(*CAR, "stint", "tyre")
               .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
                    F.count(F.lit(1)).alias("laps"), F.avg("lap_time").alias("mean_lap_time")))
@@ -76,6 +81,32 @@ def tyre_stints(telemetry: DataFrame, laps: DataFrame, results: DataFrame) -> Da
         *CAR, "stint", "tyre", "first_lap", "last_lap", "laps", "mean_lap_time", "finish_position")
 
 
+def overtakes(telemetry: DataFrame) -> DataFrame:
+    """Who passed whom on which lap: the driver ended the lap before it behind the other and this
+    one ahead. `at_stop` tells whether the other changed tyres on this lap or the next, so the
+    place may have been lost in the pits.
+
+    Only cars on the same lap of the same race meet in the join, a starting grid at most. A lap
+    without a time is not bridged, and level times are no pass.
+    """
+    ends = (_messages(telemetry).filter((F.col("sector") == 3) & (F.col("lap") >= 1))
+            .groupBy(*CAR, "lap").agg(F.min("at").alias("end")))
+    in_order = Window.partitionBy(*CAR).orderBy("lap")
+    moves = (ends.withColumn("start", F.when(F.lag("lap").over(in_order) == F.col("lap") - 1,
+                                             F.lag("end").over(in_order)))
+             .filter(F.col("start").isNotNull()))
+    lap = ["season", "round", "lap"]
+    passed = moves.select(*lap, F.col("driver_id").alias("passed_driver_id"), F.col("start").alias("other_start"),
+                          F.col("end").alias("other_end"))
+    stops = (_fitted_tyres(telemetry).filter((F.col("new") == 1) & (F.col("stint") > 1))
+             .select("season", "round", F.col("driver_id").alias("passed_driver_id"),
+                     F.explode(F.array(F.col("lap") - 1, F.col("lap"))).alias("lap"), F.lit(True).alias("stopped"))
+             .distinct())
+    return (moves.join(passed, lap).filter((F.col("start") > F.col("other_start")) & (F.col("end") < F.col("other_end")))
+            .join(stops, [*lap, "passed_driver_id"], "left")
+            .select(*lap, "driver_id", "passed_driver_id", F.coalesce("stopped", F.lit(False)).alias("at_stop")))
+
+
 def cut_stretches(times: list[float], least: int = 3, price: float = 3.0) -> list[int]:
     """Where to cut lap times into stretches of `least` laps or more, so that the squared
     differences from each stretch's mean, plus `price` for every stretch, are smallest. Of equal
@@ -140,3 +171,20 @@ FASTEST_LAPS_SQL = f"""
 SELECT season, round, driver_id, min(lap_time) AS fastest_lap_time, arg_min(lap, (lap_time, lap)) AS fastest_lap,
        rank() OVER (PARTITION BY season, round ORDER BY min(lap_time)) AS rank
 FROM ({LAP_TIMES_SQL}) WHERE lap_time > 0 GROUP BY season, round, driver_id"""
+
+OVERTAKES_SQL = """
+WITH m AS (SELECT season, round, driverId AS driver_id, lap, sector, tyre, epoch_us(sentAt) AS t
+           FROM telemetry WHERE season IS NOT NULL AND round IS NOT NULL AND driverId IS NOT NULL
+             AND lap >= 1 AND sentAt IS NOT NULL),
+e AS (SELECT season, round, driver_id, lap, min(t) AS t FROM m WHERE sector = 3 GROUP BY ALL),
+tyres AS (SELECT season, round, driver_id, lap, first(tyre ORDER BY t DESC, tyre) AS tyre
+          FROM m WHERE tyre IS NOT NULL GROUP BY ALL),
+changes AS (SELECT * FROM (SELECT *, lag(tyre) OVER (PARTITION BY season, round, driver_id ORDER BY lap) AS old
+                           FROM tyres) WHERE old <> tyre)
+SELECT a.season, a.round, a.lap, a.driver_id, b.driver_id AS passed_driver_id,
+       EXISTS (SELECT 1 FROM changes c WHERE (c.season, c.round, c.driver_id) = (b.season, b.round, b.driver_id)
+                 AND c.lap IN (b.lap, b.lap + 1)) AS at_stop
+FROM e a
+JOIN e b ON (a.season, a.round, a.lap) = (b.season, b.round, b.lap) AND a.t < b.t
+JOIN e a0 ON (a0.season, a0.round, a0.driver_id, a0.lap) = (a.season, a.round, a.driver_id, a.lap - 1)
+JOIN e b0 ON (b0.season, b0.round, b0.driver_id, b0.lap) = (b.season, b.round, b.driver_id, b.lap - 1) AND a0.t > b0.t"""

@@ -32,11 +32,13 @@ CASES = {
                                    standings.CONSTRUCTOR_RUNNING_POINTS_SQL),
     "championship_leader_by_round": (jobs.championship_leader_by_round,
                                      standings.CHAMPIONSHIP_LEADER_BY_ROUND_SQL),
+    "title_decided_round": (jobs.title_decided_round, standings.TITLE_DECIDED_ROUND_SQL),
     "points_by_continent": (jobs.points_by_continent, standings.POINTS_BY_CONTINENT_SQL),
     "points_rollup": (jobs.points_rollup, standings.POINTS_ROLLUP_SQL),
     "season_summary": (jobs.season_summary, standings.SEASON_SUMMARY_SQL),
     "lap_times": (jobs.lap_times, timing.LAP_TIMES_SQL),
     "fastest_laps": (jobs.fastest_laps, timing.FASTEST_LAPS_SQL),
+    "overtakes": (jobs.overtakes, timing.OVERTAKES_SQL),
     "result_version_history": (jobs.result_version_history, history.RESULT_VERSIONS_SQL),
     "standings_as_of": (jobs.standings_as_of, history.STANDINGS_AS_OF_SQL),
     "cleaning_report": (jobs.cleaning_report, silver.CLEANING_REPORT_SQL),
