@@ -11,14 +11,18 @@ plan stays small and a lost executor recomputes little.
 from __future__ import annotations
 
 import math
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.session import shared_dir
 
-# PageRank iterations between reliable checkpoints.
-CHECKPOINT_EVERY = 6
+# PageRank steps between reliable checkpoints, and how many earlier checkpoints help to
+# choose where the next steps start.
+CHECKPOINT_EVERY = 3
+HISTORY = 5
 
 
 def _number(names: DataFrame) -> DataFrame:
@@ -38,9 +42,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     The rank that nodes without out-edges spread is the same for every node, so it only
     scales the fixed point. The loop therefore iterates x = 1/n + damping * P'x and divides
-    by the sum at the end, which needs no value on the driver per step. Every step shrinks
-    the distance to the fixed point by `damping` at least, so what the last steps moved
-    bounds it; the loop ends when that bound is below `tol`.
+    by the sum at the end. Every step shrinks the distance to the fixed point by `damping` at
+    least, so what the last steps moved bounds it; the loop ends when that bound is below `tol`.
+
+    Plain steps need about log(tol) / log(damping) rounds. Instead, the next steps start from
+    the combination of the last results whose moves cancel best (Anderson acceleration), for
+    which the driver gets a few sums of products. Should such a start do worse than plain
+    steps may, it is dropped and the loop goes on from the result before it.
     """
     spark = nodes.sparkSession
     shared_dir(spark)  # checkpoints go to the shared folder
@@ -56,21 +64,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = names.count()
     if n == 0:
         return spark.createDataFrame([], "id string, score double")
-    base = names.select("vid", F.lit(1.0 / n).alias("base"))
-    ranks = base.withColumnRenamed("base", "score")
+    base = names.select("vid", F.lit(1.0 / n).alias("c"))
     shrink = damping ** CHECKPOINT_EVERY
-    distance = math.inf
-    while distance >= tol:
-        before = ranks
+    state, start, held, last = names.select("vid"), F.lit(1.0 / n), [], math.inf
+    for turn in count():
+        state = state.withColumn("start", start)
+        ranks = state.select("vid", F.col("start").alias("score"))
         for _ in range(CHECKPOINT_EVERY):
             inflow = (ranks.join(share, F.col("vid") == F.col("s"))
                       .select(F.col("d").alias("vid"), (F.col("score") * F.col("frac") * damping).alias("c")))
-            ranks = (base.select("vid", F.col("base").alias("c")).unionByName(inflow)
-                     .groupBy("vid").agg(F.sum("c").alias("score")))
-        ranks = ranks.checkpoint(eager=True)
-        moved = (ranks.join(before.withColumnRenamed("score", "old"), "vid")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-        distance = moved * shrink / (1 - shrink)
+            ranks = base.unionByName(inflow).groupBy("vid").agg(F.sum("c").alias("score"))
+        held = [*held, turn][-HISTORY - 1:]
+        state = (state.join(ranks, "vid")
+                 .withColumns({f"result{turn}": F.col("score"), f"move{turn}": F.col("score") - F.col("start")})
+                 .select("vid", *[f"{name}{i}" for i in held for name in ("result", "move")])
+                 .checkpoint(eager=True))
+        move, turns = F.col(f"move{turn}"), list(pairwise(held))
+        changes = [F.col(f"move{j}") - F.col(f"move{i}") for i, j in turns]
+        moved, *products = state.agg(F.sum(F.abs(move)), *[F.sum(a * b) for a in changes for b in (*changes, move)]).first()
+        if moved * shrink / (1 - shrink) < tol:
+            break
+        if moved > damping * last:
+            held = held[-2:-1]
+            start = F.col(f"result{held[0]}")
+            continue
+        last, start = moved, F.col(f"result{turn}")
+        if turns:
+            system = np.array(products).reshape(len(turns), -1)
+            weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0]
+            for weight, (i, j) in zip(weights, turns):
+                start = start - float(weight) * (F.col(f"result{j}") - F.col(f"result{i}"))
+    ranks = state.select("vid", F.col(f"result{turn}").alias("score"))
     total = ranks.agg(F.sum("score").alias("total"))
     return (ranks.crossJoin(F.broadcast(total)).join(names, "vid")
             .select(F.col("name").alias("id"), (F.col("score") / F.col("total")).alias("score")))
