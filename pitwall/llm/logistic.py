@@ -27,21 +27,26 @@ class Logistic:
             total = total + feature * float(weight)
         return total
 
+    def log_odds_of_array(self, features: Column) -> Column:
+        """The same for an array column of features."""
+        products = F.zip_with(features, F.lit(self.weights.tolist()), lambda x, weight: x * weight)
+        return F.aggregate(products, F.lit(float(self.bias)), lambda total, x: total + x)
+
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(log_odds, -500, 500)))
 
 
-def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, tol: float = 1e-8) -> Logistic:
+def fit(x: np.ndarray, y: np.ndarray, ridge: float | np.ndarray = 1.0, tol: float = 1e-8) -> Logistic:
     """Fit to labels between 0 and 1 by Newton steps until the weights change less than `tol`.
 
-    Features are standardised first; `ridge` holds their weights back, not the bias. Rows
-    must not be empty.
+    Features are standardised first; `ridge`, one number or one for each feature,
+    holds their weights back, not the bias. Rows must not be empty.
     """
     mean, scale = x.mean(axis=0), x.std(axis=0)
     scale[scale < 1e-12] = np.inf  # a constant feature gets no weight
     z = np.column_stack([np.ones(len(x)), (x - mean) / scale])
-    penalty = np.diag([1e-6, *[ridge] * x.shape[1]])
+    penalty = np.diag([1e-6, *np.broadcast_to(ridge, x.shape[1])])
     beta = np.zeros(z.shape[1])
     loss = np.inf
     while True:

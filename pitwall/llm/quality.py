@@ -1,7 +1,8 @@
 """Document quality by co-training two classifiers on separate views.
 
-One classifier sees the text, the other only the page's metadata. In each round each of them
-labels the unlabelled documents it is sure about, and the other learns from these labels.
+One classifier sees the text (its words, hashed, and how it looks), the other only the page's
+metadata. In each round each of them labels the unlabelled documents it is sure about, and the
+other learns from these labels.
 Both are then calibrated on labelled documents that neither has seen, and their evidence is
 added up to score every document.
 """
@@ -9,6 +10,9 @@ added up to score every document.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +20,19 @@ from pitwall.llm.logistic import Logistic, fit, probability
 from pitwall.llm.text import free_name
 
 BUCKETS = 32  # of hashed metadata values
+TERMS = 256  # buckets of hashed words and word parts
+TERM_RIDGE = 300.0  # holds their many weights back where labels are few
 METADATA = {"lang": "string", "source": "string", "n_chars": "double"}
 
 
-def text_view(text: Column) -> list[Column]:
+def terms(text: Column) -> Column:
+    """The text's distinct words in lower case, and the three letters each begins and ends with."""
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"))
+    return F.concat(words, F.transform(words, lambda w: F.concat(F.lit("^"), F.left(w, F.lit(3)))),
+                    F.transform(words, lambda w: F.concat(F.right(w, F.lit(3)), F.lit("$"))))
+
+
+def surface(text: Column) -> list[Column]:
     """Features of the whole text: length, letter case, symbols, digits, repetition."""
     text = F.coalesce(text, F.lit(""))
     length = F.greatest(F.length(text), F.lit(1))
@@ -30,19 +43,30 @@ def text_view(text: Column) -> list[Column]:
             F.size(F.array_distinct(lines)) / F.size(lines), F.size(words) / length]
 
 
-def metadata_view(docs: DataFrame) -> list[Column]:
+def with_text_view(docs: DataFrame, text_col: str, view: str) -> DataFrame:
+    """`docs` with the features of its texts as an array in the new column `view`: those of
+    `surface`, and how the text's terms spread over TERMS buckets."""
+    found = free_name(docs, "terms")
+    viewed = docs.withColumn(found, terms(F.col(text_col)))
+    counts = free_name(viewed, "counts")
+    viewed = HashingTF(numFeatures=TERMS, inputCol=found, outputCol=counts).transform(viewed)
+    viewed = Normalizer(p=1.0, inputCol=counts, outputCol=view).transform(viewed)
+    return viewed.withColumn(view, F.concat(F.array(*surface(F.col(text_col))), vector_to_array(view))).drop(found, counts)
+
+
+def metadata_view(docs: DataFrame) -> Column:
     """Features of the columns in METADATA; one that is missing or null counts as empty."""
     have = {n: F.col(n) if n in docs.columns else F.lit(None) for n in METADATA}
     names = [F.pmod(F.xxhash64(F.lit(n), F.coalesce(have[n].cast("string"), F.lit(""))), F.lit(BUCKETS))
              for n in ("lang", "source")]
-    return [F.log1p(F.greatest(F.coalesce(have["n_chars"].cast("double"), F.lit(0.0)), F.lit(0.0)))] + [
-        (name == i).cast("double") for name in names for i in range(BUCKETS)]
+    return F.array(F.log1p(F.greatest(F.coalesce(have["n_chars"].cast("double"), F.lit(0.0)), F.lit(0.0))),
+                   *[(name == i).cast("double") for name in names for i in range(BUCKETS)])
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = 3,
+def co_train(views: list[np.ndarray], ridges: list[float | np.ndarray], y: np.ndarray, rounds: int = 3,
              sure: float = 0.98) -> list[Logistic]:
-    """One calibrated model for each view. y: 1, 0, or NaN where there is no label; both
-    labels must occur.
+    """One calibrated model for each view, fitted with its ridge. y: 1, 0, or NaN where there
+    is no label; both labels must occur.
 
     A fifth of the labelled rows is held back for calibration. Each round, each view's model
     passes the labels it gives with a probability of `sure` or more to the other view.
@@ -54,7 +78,7 @@ def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = 3,
     free = np.flatnonzero(np.isnan(y))
     given = [(seen, y[seen])] * 2
     for _ in range(rounds):
-        models = [fit(v[rows], labels) for v, (rows, labels) in zip(views, given)]
+        models = [fit(v[rows], labels, ridge) for v, ridge, (rows, labels) in zip(views, ridges, given)]
         found = []
         for view, model in zip(views, models):
             p = probability(model.log_odds(view[free]))
@@ -63,8 +87,8 @@ def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = 3,
         given = [(np.concatenate([seen, rows]), np.concatenate([y[seen], labels]))
                  for rows, labels in reversed(found)]
     calibrated = []
-    for view, (rows, labels) in zip(views, given):
-        model = fit(view[rows], labels)
+    for view, ridge, (rows, labels) in zip(views, ridges, given):
+        model = fit(view[rows], labels, ridge)
         scale = fit(model.log_odds(view[held])[:, None], y[held])
         calibrated.append(Logistic(scale.bias + scale.weights[0] * model.bias,
                                    scale.weights[0] * model.weights))
@@ -88,20 +112,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sample = (ids.join(known, "id").orderBy(drawn).limit(sample_rows).unionByName(
         ids.join(known, "id", "left_anti").orderBy(drawn).limit(sample_rows)
         .withColumn("label", F.lit(None).cast("double"))))
-    views = [text_view(F.col(text_col)), metadata_view(docs)]
-    label = free_name(docs, "label")
-    rows = (docs.join(F.broadcast(sample.select(F.col("id").alias(id_col), F.col("label").alias(label))), id_col)
-            .select(F.col(id_col).alias("id"), F.col(label).alias("label"), *[F.array(*v).alias(n) for n, v in zip("ab", views)])
-            .orderBy(F.xxhash64("id"), "id").collect())  # 2 x sample_rows rows at most
-    y = np.array([np.nan if r["label"] is None else r["label"] for r in rows])
+    label, view = free_name(docs, "label"), free_name(docs, "view")
+    viewed = with_text_view(docs, text_col, view)
+    views = [F.col(view), metadata_view(docs)]
+    drawn_rows = sample.select(F.col("id").alias(id_col), F.col("label").alias(label))
+    rows = (viewed.join(F.broadcast(drawn_rows), id_col)
+            .select(F.col(id_col).alias("id"), F.col(label).alias("label"), *[v.alias(n) for n, v in zip("ab", views)])
+            .orderBy(F.xxhash64("id"), "id").toArrow())  # 2 x sample_rows rows at most
+    y = rows["label"].to_numpy().astype(float)
     kinds = set(y[~np.isnan(y)])
     if len(kinds) < 2:
         return docs.withColumn(score_col, F.lit(float(next(iter(kinds), 1.0))))
-    models = co_train([np.array([r[n] for r in rows], dtype=float) for n in "ab"], y)
+    text, metadata = [pc.list_flatten(rows[n]).to_numpy().reshape(len(y), -1) for n in "ab"]
+    text_ridge = np.where(np.arange(text.shape[1]) < text.shape[1] - TERMS, 1.0, TERM_RIDGE)
+    models = co_train([text, metadata], [text_ridge, 1.0], y)
     # Each view's log-odds hold the prior; their sum would count it twice.
     good = np.nanmean(y)
-    total = sum((m.log_odds_of(v) for m, v in zip(models, views)), F.lit(-float(np.log(good / (1 - good)))))
-    return docs.withColumn(score_col, 1 / (1 + F.exp(-total)))
+    total = sum((m.log_odds_of_array(v) for m, v in zip(models, views)), F.lit(-float(np.log(good / (1 - good)))))
+    return viewed.withColumn(score_col, 1 / (1 + F.exp(-total))).drop(view)
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.5, **options) -> DataFrame:
