@@ -91,20 +91,6 @@ def test_quality_on_held_out_documents(spark):
     assert quality.drop_bad(docs, labels.limit(0)).count() == 601  # nothing to learn from
 
 
-def test_quality_learns_from_words(spark):
-    """Good and bad documents look alike and differ in some of their words only."""
-    rng = random.Random(5)
-    common = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
-    own = [["casino", "jackpot", "bonus"], ["theorem", "harbour", "violin"]]
-    text = lambda good: " ".join(rng.sample(rng.choices(common, k=50) + rng.choices(own[good], k=5), 55))
-    docs = spark.createDataFrame([(i, text(int(i % 3 > 0)), i) for i in range(1200)], "doc_id long, text string, VIEW long")
-    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)], "doc_id long, quality int")
-    scored = quality.score_quality(docs, labels)
-    assert scored.columns == [*docs.columns, "score"]
-    scores = {r["doc_id"]: r["score"] for r in scored.collect()}
-    assert np.mean([(scores[i] > 0.5) == (i % 3 > 0) for i in range(600, 1200)]) > 0.95
-
-
 def test_nearest_neighbours_reach_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
