@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.operators.graph import pagerank
 from pitwall.plans import inputs
 from tests.conftest import duck
 
@@ -157,3 +158,19 @@ def test_components_match_union_find(spark, small):
     got = {row["driver_id"]: (row["component"], row["size"])
            for row in jobs.teammate_components(spark, small).collect()}
     assert got == want
+
+
+def test_pagerank_of_slow_graphs_equals_a_linear_solve(spark):
+    """A long chain, a pair that passes its rank back and forth, and a node without edges."""
+    edges = [(i, i + 1, 1.0) for i in range(12)] + [(20, 21, 2.0), (21, 20, 1.0), (5, 20, 3.0)]
+    ids = [*range(13), 20, 21, 30]
+    flow = np.zeros((len(ids), len(ids)))
+    for src, dst, weight in edges:
+        flow[ids.index(src), ids.index(dst)] += weight
+    out = flow.sum(axis=1, keepdims=True)
+    flow = np.where(out > 0, flow / np.where(out > 0, out, 1), 1 / len(ids))
+    want = np.linalg.solve(np.eye(len(ids)) - 0.85 * flow.T, np.full(len(ids), 0.15 / len(ids)))
+    found = pagerank(spark.createDataFrame([(str(i),) for i in ids], "id string"),
+                     spark.createDataFrame([(str(a), str(b), w) for a, b, w in edges], "src string, dst string, weight double"))
+    scores = {r["id"]: r["score"] for r in found.collect()}
+    assert np.abs([scores[str(i)] - w for i, w in zip(ids, want)]).max() < 1e-9
