@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +46,23 @@ def test_negatives_equal_brute_force(spark, monkeypatch, block, at_once):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert hard_negatives.mine(spark.createDataFrame([], ROWS), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("size", [3e3, 2e5, 3e6])
+def test_scores_of_long_vectors_are_exact(spark, size):
+    rng = random.Random(2)
+    rows = [(i, i % 3, [rng.uniform(0.2, 1) * (size if i % 4 else 1) for _ in range(5)]) for i in range(90)]
+    rows += [(i, i % 3, rows[1][2]) for i in range(90, 96)]  # ties
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], ROWS).repartition(3)
+    anchors = set(range(0, 96, 5))
+    found = hard_negatives.mine(table, F.col("id").isin(anchors)).collect()
+    assert {tuple(r) for r in found} == brute_force(rows, anchors)
+    assert len(found) > 100
+
+
+def test_inner_products_beyond_a_long_stop_at_its_end():
+    left = np.array([[1e30, 1.0, 0.0], [3.0, 2.0 ** 40 + 1, -1.0]])
+    right = np.array([[1e30, 0.0, -1.0], [5.0, 2.0 ** 20 + 1, 0.0], [0.0, 7.0, 0.0]])
+    exact = [[sum(int(x) * int(y) for x, y in zip(a, b)) for b in right.T] for a in left]
+    most = 2 ** 63 - 1
+    assert hard_negatives.inner_products(left, right).tolist() == [[max(-most, min(most, x)) for x in row] for row in exact]
