@@ -12,8 +12,9 @@ from pitwall.functions import digits_only, utc_date
 from pitwall.functions.racing import RACES, SPRINTS
 from pitwall.operators.cleaning import any_null, drop_null_keys
 from pitwall.operators.quality import column_profile, duplicate_summary, null_key_summary
-from pitwall.operators.star import maybe_broadcast, union_by_name
+from pitwall.operators.star import fits_broadcast, maybe_broadcast, union_by_name
 from pitwall.plans.silver import SILVER_CONSTRUCTORS_SQL, SILVER_DRIVERS_SQL, with_sql
+from pitwall.session import shared_dir
 from pitwall.sources.schemas import RESULT_FIELDS, RESULT_KEY
 
 # Key columns of each landing table, as the cleaning jobs use them.
@@ -165,6 +166,9 @@ def result_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(*[column_profile(df, name) for name, df in tables.items()])
 
 
+MOST_SENT_BROADCAST = 100_000  # rows of three file names, about 15 MB
+
+
 def _hash_mod(cols: list[Column], seed_cols: bool) -> Column:
     h = F.xxhash64(*cols) if seed_cols else F.hash(*cols)
     return F.pmod(h.cast("bigint"), F.lit(2147483647))
@@ -174,54 +178,42 @@ def redelivered_files(results: DataFrame, sprints: DataFrame) -> DataFrame:
     """Pairs of files of one table carrying the same set of result keys, with the number of
     keys whose set of field values changed between the two.
 
-    Files are grouped by a fingerprint of their key set (two independent hash sums and the
-    key count), so only files that may be equal are paired. Each candidate pair is then
-    verified exactly by comparing the key sets, so a hash collision never yields a pair.
+    Files are matched by a fingerprint of their key set (two independent hash sums and the
+    key count), so only files that may be equal are paired. The rows of these files alone are
+    then compared exactly, so a hash collision never yields a pair. The pairs go to the rows:
+    a result table may be small as Parquet and still far too large to broadcast.
     """
+    shared_dir(results.sparkSession)
+
     def side(df: DataFrame, label: str) -> DataFrame:
         key_cols = [F.col(c) for c in RESULT_KEY]
-        keys = df.select("file_name", *RESULT_KEY).distinct()
-        prints = keys.groupBy("file_name").agg(
+        keys = df.groupBy("file_name", *RESULT_KEY).agg(F.min("landed_at").alias("landed_at"))
+        files = keys.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("n_keys"),
             F.sum(_hash_mod(key_cols, True)).alias("h1"),
-            F.sum(_hash_mod(key_cols, False)).alias("h2"))
-        first = df.groupBy("file_name").agg(F.min("landed_at").alias("first_landed"))
-        files = prints.join(first, "file_name")
-        a, b = files.alias("a"), files.alias("b")
+            F.sum(_hash_mod(key_cols, False)).alias("h2"),
+            F.min("landed_at").alias("first_landed")).checkpoint()
+        a, b = files.alias("a"), files.alias("b").hint("merge")
         earlier = ((F.col("a.first_landed") < F.col("b.first_landed"))
                    | ((F.col("a.first_landed") == F.col("b.first_landed"))
                       & (F.col("a.file_name") < F.col("b.file_name"))))
-        cand = a.join(b, ["n_keys", "h1", "h2"]).filter(earlier).select(
-            F.col("a.file_name").alias("original_file"), F.col("b.file_name").alias("resent_file"),
-            "n_keys")
-        # Exact check of the key sets: every key of the original must occur in the resend.
-        ka = keys.withColumnRenamed("file_name", "original_file")
-        kb = keys.withColumnRenamed("file_name", "resent_file")
-        pair_keys = cand.join(ka, "original_file").alias("pk")
-        joined = pair_keys.join(kb.alias("kb"), [F.col("pk.resent_file") == F.col("kb.resent_file")]
-                                + [F.col(f"pk.{c}").eqNullSafe(F.col(f"kb.{c}")) for c in RESULT_KEY],
-                                "inner")
-        verified = (joined.groupBy(F.col("pk.original_file").alias("original_file"),
-                                   F.col("pk.resent_file").alias("resent_file"),
-                                   F.col("pk.n_keys").alias("n_keys"))
-                    .agg(F.count(F.lit(1)).alias("_matched"))
-                    .filter(F.col("_matched") == F.col("n_keys")))
-        # Changed keys: per pair and key, a distinct field tuple present in one file only.
-        tuples = df.select("file_name", *RESULT_KEY, _tuple(df).alias("_t")).distinct()
-        ta = verified.join(tuples.withColumnRenamed("file_name", "original_file"), "original_file") \
-            .withColumn("_side", F.lit(1))
-        tb = verified.join(tuples.withColumnRenamed("file_name", "resent_file"), "resent_file") \
-            .withColumn("_side", F.lit(2))
-        per_tuple = ta.unionByName(tb).groupBy("original_file", "resent_file", *RESULT_KEY, "_t") \
-            .agg(F.count_distinct("_side").alias("_sides"))
-        changed = (per_tuple.groupBy("original_file", "resent_file", *RESULT_KEY)
-                   .agg(F.min("_sides").alias("_min_sides"))
-                   .groupBy("original_file", "resent_file")
-                   .agg(F.count(F.when(F.col("_min_sides") < 2, F.lit(1))).alias("changed_keys")))
-        return verified.join(changed, ["original_file", "resent_file"], "left").select(
-            F.lit(label).alias("session_type"), "original_file", "resent_file",
-            F.col("n_keys").alias("keys"),
-            F.coalesce("changed_keys", F.lit(0)).cast("bigint").alias("changed_keys"))
+        pairs = a.join(b, ["n_keys", "h1", "h2"]).filter(earlier).select(
+            F.col("a.file_name").alias("original_file"), F.col("b.file_name").alias("resent_file"))
+        sent = pairs.select("*", F.inline(F.array(
+            F.struct(F.col("original_file").alias("file_name"), F.lit(1).alias("sent")),
+            F.struct(F.col("resent_file").alias("file_name"), F.lit(2).alias("sent"))))).checkpoint()
+        sent = F.broadcast(sent) if fits_broadcast(sent, MOST_SENT_BROADCAST) else sent.hint("merge")
+        # In which of the two files each version of a result occurs: 1, 2, or 3 for both.
+        pair = ["original_file", "resent_file"]
+        versions = (df.select("file_name", *RESULT_FIELDS).join(sent, "file_name")
+                    .groupBy(*pair, *RESULT_FIELDS).agg(F.bit_or("sent").alias("sent")))
+        per_key = versions.groupBy(*pair, *RESULT_KEY).agg(
+            F.bit_or("sent").alias("key_sent"), F.min("sent").alias("least"))
+        return (per_key.groupBy(*pair).agg(
+            F.count(F.lit(1)).alias("keys"), F.min("key_sent").alias("key_sent"),
+            F.count(F.when(F.col("least") < 3, F.lit(1))).alias("changed_keys"))
+            .filter(F.col("key_sent") == 3)
+            .select(F.lit(label).alias("session_type"), *pair, "keys", "changed_keys"))
     return side(results, RACES).unionByName(side(sprints, SPRINTS))
 
 

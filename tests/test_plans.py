@@ -33,6 +33,16 @@ def test_fact_union_adds_no_shuffle_beyond_dedup(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_result_rows_are_not_broadcast_to_compare_files(spark, small):
+    lines = _plan(jobs.redelivered_files(spark, small)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for at, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+            assert "FileScan" not in "".join(lines[at:end])
+    assert "FileScan" in "".join(lines)
+
+
 # pace_changes cuts each car's laps by dynamic programming, which built-in functions can't express.
 PYTHON_FREE = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == "pitwall.jobs" and not n.startswith("_")
