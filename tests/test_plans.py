@@ -8,6 +8,7 @@ import inspect
 import pytest
 
 from pitwall import jobs
+from pitwall.operators.quality import duplicate_rows
 from pitwall.plans import inputs
 
 
@@ -62,3 +63,13 @@ def test_no_python_in_plan(spark, small, query):
     plan = _plan(query(spark, small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_page_addresses_are_not_read_for_current_results(spark, small):
+    assert "url" not in _plan(inputs.current_race_results(spark, small))
+
+
+def test_only_possible_duplicates_are_shuffled_whole(spark, small):
+    plan = _plan(duplicate_rows(inputs.landing(spark, small, "race_results")))
+    assert "LeftSemi, BuildRight" in plan
+    assert plan.index("HashAggregate") < plan.index("LeftSemi")
