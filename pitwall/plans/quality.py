@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.functions import digits_only, utc_date
 from pitwall.functions.racing import RACES, SPRINTS
 from pitwall.operators.cleaning import any_null, drop_null_keys
-from pitwall.operators.quality import column_profile, duplicate_summary, null_key_summary
+from pitwall.operators.quality import column_profile, duplicate_summary, null_key_summary, row_hash
 from pitwall.operators.star import fits_broadcast, maybe_broadcast, union_by_name
 from pitwall.plans.silver import SILVER_CONSTRUCTORS_SQL, SILVER_DRIVERS_SQL, with_sql
 from pitwall.session import shared_dir
@@ -131,9 +131,13 @@ def _tuple(df: DataFrame) -> Column:
 
 
 def conflicting_result_versions(results: DataFrame, sprints: DataFrame) -> DataFrame:
-    """Result keys that arrived as several distinct versions of their landing fields."""
+    """Result keys that arrived as several distinct versions of their landing fields. A first pass
+    compares hashes by key; only the rows of keys with differing ones are counted in full."""
     def side(df: DataFrame, label: str) -> DataFrame:
         rows = drop_null_keys(df, RESULT_KEY)
+        hashes = rows.select(*RESULT_KEY, row_hash(RESULT_FIELDS).alias("_hash")).groupBy(*RESULT_KEY)
+        changed = hashes.agg(F.min("_hash").alias("_low"), F.max("_hash").alias("_high")).filter("_low != _high")
+        rows = rows.join(maybe_broadcast(changed.select(*RESULT_KEY)), RESULT_KEY, "left_semi")
         agg = rows.groupBy(*RESULT_KEY).agg(
             F.count_distinct(_tuple(rows)).alias("versions"),
             F.count_distinct("file_name").alias("files"),

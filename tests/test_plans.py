@@ -73,3 +73,7 @@ def test_only_possible_duplicates_are_shuffled_whole(spark, small):
     plan = _plan(duplicate_rows(inputs.landing(spark, small, "race_results")))
     assert "LeftSemi, BuildRight" in plan
     assert plan.index("HashAggregate") < plan.index("LeftSemi")
+
+
+def test_only_changed_results_are_compared_whole(spark, small):
+    assert _plan(jobs.conflicting_result_versions(spark, small)).count("LeftSemi, BuildRight") == 2
