@@ -16,13 +16,14 @@ def result_versions(races: DataFrame, sprints: DataFrame) -> DataFrame:
     `valid_to` (NULL: still current). A resend that changes no landing field starts none.
 
     Rows that landed together are reduced to the one that cleaning would keep before the
-    deliveries of a result are compared, so repeated rows never pile up in a window.
+    deliveries of a result are compared. All of that happens where the rows of a result were
+    brought together, in one shuffle.
     """
     key = ["session_type", *RESULT_KEY]
     columns = [*RESULT_FIELDS, "file_name", "landed_at"]
     landed = (races.select(F.lit("RACES").alias("session_type"), *columns)
               .unionByName(sprints.select(F.lit("SPRINTS").alias("session_type"), *columns)))
-    deliveries = dedup_by_key(drop_null_keys(landed, RESULT_KEY), [*key, "landed_at"], result_survivor_order())
+    deliveries = dedup_by_key(drop_null_keys(landed, RESULT_KEY).repartition(*key), [*key, "landed_at"], result_survivor_order())
     in_time = Window.partitionBy(*key).orderBy("landed_at")
     content = F.struct(*RESULT_FIELDS)
     return (deliveries.withColumn("same", F.lag(content).over(in_time).eqNullSafe(content))

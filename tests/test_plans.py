@@ -69,6 +69,10 @@ def test_page_addresses_are_not_read_for_current_results(spark, small):
     assert "url" not in _plan(inputs.current_race_results(spark, small))
 
 
+def test_versions_of_results_are_shuffled_once(spark, small):
+    assert _plan(inputs.result_versions(spark, small)).count("Exchange hashpartitioning") == 1
+
+
 def test_only_possible_duplicates_are_shuffled_whole(spark, small):
     plan = _plan(duplicate_rows(inputs.landing(spark, small, "race_results")))
     assert "LeftSemi, BuildRight" in plan
