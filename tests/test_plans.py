@@ -9,7 +9,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.operators.quality import duplicate_rows
-from pitwall.plans import inputs
+from pitwall.plans import inputs, silver
 
 
 def _plan(df) -> str:
@@ -81,3 +81,9 @@ def test_only_possible_duplicates_are_shuffled_whole(spark, small):
 
 def test_only_changed_results_are_compared_whole(spark, small):
     assert _plan(jobs.conflicting_result_versions(spark, small)).count("LeftSemi, BuildRight") == 2
+
+
+def test_linking_teammates_needs_no_survivors(spark, small, monkeypatch):
+    """Which version of a result is current does not matter to who drove for whom."""
+    monkeypatch.setattr(silver, "dedup_by_key", None)
+    assert jobs.teammate_components(spark, small).count() > 0
