@@ -26,7 +26,7 @@ def finishing_order_edges(results: DataFrame) -> tuple[DataFrame, DataFrame]:
              .filter(F.col("ahead") != F.col("driver_id"))
              .select(F.col("driver_id").alias("src"), F.col("ahead").alias("dst"),
                      F.lit(1.0).alias("weight")))
-    nodes = rows.select(F.col("driver_id").alias("id")).distinct()
+    nodes = placed.select(F.col("driver_id").alias("id")).distinct()
     return nodes, edges
 
 
