@@ -53,6 +53,13 @@ def test_title_between_level_drivers_stays_open_and_a_lone_driver_has_it_at_once
                                          (2026, 1, "bob", 5.0, 1)]
 
 
+def test_points_left_are_summed_in_one_pass(spark):
+    races = season(spark, [(1, "ada", 5.0), (2, "bob", 5.0)])
+    plan = standings.title_decided_round(races, races)._jdf.queryExecution().optimizedPlan().toString()
+    # Such a frame adds up the rest of the season again for every round.
+    assert "RowFrame, unboundedpreceding$(), -1" in plan and "RowFrame, 1, unboundedfollowing$()" not in plan
+
+
 def test_overtakes_need_both_laps_of_both_cars(spark):
     def message(driver, lap, second, tyre="soft", sector=3):
         return (2024, 1, driver, lap, sector, 300.0, tyre, datetime(2024, 5, 1) + timedelta(seconds=second))
