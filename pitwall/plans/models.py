@@ -16,12 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.star import maybe_broadcast
-from pitwall.session import shared_dir
+from pitwall.session import new_work_dir, shared_dir
 
 TRAIN_LAST_SEASON = 2015
 SCORE_SEASONS = (2016, 2025)
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """The rows, written once: every feature reads them, and each would clean the results again."""
+    path = new_work_dir(rows.sparkSession, "model-rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _prior_rate(df: DataFrame, entity: str, label: str, prefix: str) -> DataFrame:
     """Per entity and season: label rate and starts over all earlier seasons."""
     per_season = df.groupBy(entity, "season").agg(
@@ -84,7 +91,7 @@ def podium_probability_model(results: DataFrame, model_path: str) -> DataFrame:
     rows = results.filter(F.col("grid").isNotNull()).select(
         "season", "round", "constructor_id", "driver_id", "grid",
         F.coalesce(F.col("finish_position_text").isin("1", "2", "3"), F.lit(False)).alias("is_podium"))
-    feats = _features(rows, "is_podium").na.fill(0.0, ["driver_prior_rate", "driver_prior_starts",
+    feats = _features(_saved(rows), "is_podium").na.fill(0.0, ["driver_prior_rate", "driver_prior_starts",
                                                       "team_prior_rate", "team_prior_starts"])
     cols = ["f_grid", "f_inv_grid", "f_pitlane", "f_log_grid", "f_round", "driver_prior_rate",
             "driver_prior_starts", "team_prior_rate", "team_prior_starts"]
@@ -100,8 +107,8 @@ def retirement_risk_model(results: DataFrame, races: DataFrame, model_path: str)
         "season", "round", "constructor_id", "driver_id", "grid",
         F.coalesce(F.col("finish_position_text") == "R", F.lit(False)).alias("retired"))
     calendar = races.filter(F.col("season").isNotNull()).select("season", "round", "circuit_id")
-    rows = rows.join(maybe_broadcast(calendar), ["season", "round"], "left") \
-        .withColumn("circuit_id", F.coalesce("circuit_id", F.lit("")))
+    rows = _saved(rows.join(maybe_broadcast(calendar), ["season", "round"], "left")
+                  .withColumn("circuit_id", F.coalesce("circuit_id", F.lit(""))))
     circ = _prior_rate(rows, "circuit_id", "retired", "circuit")
     # The era rate is the retirement rate of the previous season, moved one season on.
     prior_era = rows.groupBy("season").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.operators.graph import pagerank
-from pitwall.plans import inputs
+from pitwall.plans import inputs, models
 from tests.conftest import duck
 
 
@@ -174,3 +174,14 @@ def test_pagerank_of_slow_graphs_equals_a_linear_solve(spark):
                      spark.createDataFrame([(str(a), str(b), w) for a, b, w in edges], "src string, dst string, weight double"))
     scores = {r["id"]: r["score"] for r in found.collect()}
     assert np.abs([scores[str(i)] - w for i, w in zip(ids, want)]).max() < 1e-9
+
+
+def test_model_features_read_saved_rows(spark, monkeypatch):
+    """Every feature is derived from the results; computing these for each would repeat the cleaning."""
+    results = spark.range(40).selectExpr("int(2010 + id % 5) AS season", "int(id) AS round", "'made up' AS constructor_id",
+                                         "'ada' AS driver_id", "1 AS grid", "'R' AS finish_position_text")
+    races = spark.createDataFrame([(2010, 0, "oval")], "season int, round int, circuit_id string")
+    monkeypatch.setattr(models, "_fit_and_score", lambda rows, label, cols, path, out: rows.withColumn(out, F.lit(0.5)))
+    for scored in (models.retirement_risk_model(results, races, ""), models.podium_probability_model(results, "")):
+        assert scored.count() == 40
+        assert "Range (" not in scored._jdf.queryExecution().optimizedPlan().toString()
