@@ -34,6 +34,12 @@ def test_fact_union_adds_no_shuffle_beyond_dedup(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_first_and_latest_landings_share_one_shuffle(spark, small):
+    corrections = jobs.championship_corrections(spark, small)
+    corrections.collect()  # shared shuffles show once the plan has run
+    assert "ReusedExchange" in _plan(corrections).split("== Initial Plan ==")[0]
+
+
 def test_result_rows_are_not_broadcast_to_compare_files(spark, small):
     lines = _plan(jobs.redelivered_files(spark, small)).splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
