@@ -47,11 +47,12 @@ def standings_as_of(results: DataFrame, versions: DataFrame) -> DataFrame:
     points = F.coalesce(F.nanvl(F.col("points").cast("double"), F.lit(0.0)), F.lit(0.0))
     gains = {"points": points, "wins": (race & (F.col("finish_position_text") == "1")).cast("long"), "races": race.cast("long")}
 
-    def changes(time: str, sign: int) -> DataFrame:
-        return versions.filter(F.col(time).isNotNull()).select(
-            "driver_id", "season", F.col(time).alias("as_of"), *[(F.coalesce(g, F.lit(0)) * sign).alias(k) for k, g in gains.items()])
+    def change(time: str, sign: int) -> Column:
+        return F.struct(F.col(time).alias("as_of"), *[(F.coalesce(g, F.lit(0)) * sign).alias(k) for k, g in gains.items()])
 
-    changed = (changes("valid_from", 1).unionByName(changes("valid_to", -1))
+    # Both changes of a version come from one pass, so the versions are sorted once.
+    changed = (versions.select("driver_id", "season", F.inline(F.array(change("valid_from", 1), change("valid_to", -1))))
+               .filter(F.col("as_of").isNotNull())
                .groupBy("driver_id", "season", "as_of").agg(*[F.sum(k).alias(k) for k in gains]))
     morning = F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400)
     asked = (results.filter(F.col("date").isNotNull())

@@ -40,6 +40,11 @@ def test_first_and_latest_landings_share_one_shuffle(spark, small):
     assert "ReusedExchange" in _plan(corrections).split("== Initial Plan ==")[0]
 
 
+def test_versions_are_computed_once_for_past_standings(spark, small):
+    # Races and sprints for the versions, and races for the results that are asked about.
+    assert _plan(jobs.standings_as_of(spark, small)).count("FileScan parquet") == 3
+
+
 def test_result_rows_are_not_broadcast_to_compare_files(spark, small):
     lines = _plan(jobs.redelivered_files(spark, small)).splitlines()
     depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
